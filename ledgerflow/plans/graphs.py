@@ -10,10 +10,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from ..functions.ids import vertex_id
 from ..operators import graph as G
-from ..operators.parse import ingest_edges, message_keys, transfer_messages
+from ..operators.parse import ingest_edges, message_keys, quarantine_edges, transfer_messages
 from ..sources import read_table
 
 
@@ -153,3 +154,23 @@ def people_graph_export(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def edge_report_text(spark: SparkSession, tables_dir: str) -> DataFrame:
     return G.edge_report(edge_line_edges(spark, tables_dir).select("line_id", "src", "dst", "weight"))
+
+
+def quarantine_edge_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Edge lines that do not parse, with the first failed check: fields, src, dst, weight."""
+    return quarantine_edges(read_table(spark, tables_dir, "edge_lines")).select("line_id", "line", "reason")
+
+
+def edge_log_lengths(spark: SparkSession, tables_dir: str, batch_seconds: int = 2) -> DataFrame:
+    """Running edge-log length after each arrival batch ``[2k, 2k + 2)`` seconds of ``received``.
+
+    One row per batch with a valid edge; the running sum is over the (small) table of
+    batches.
+    """
+    step = batch_seconds * 1_000_000
+    e = edge_line_edges(spark, tables_dir)
+    per_batch = e.groupBy((F.floor(F.unix_micros("received") / step) * step + step).alias("end")) \
+        .agg(F.count("*").alias("batch_edges"))
+    run = Window.orderBy("end").rowsBetween(Window.unboundedPreceding, 0)
+    return per_batch.select(F.timestamp_micros("end").alias("batch_end"), "batch_edges",
+                            F.sum("batch_edges").over(run).alias("log_length"))
