@@ -190,7 +190,8 @@ def bfs_hops(edges: DataFrame, source: Column | int) -> DataFrame:
 
 
 def two_hop_reach(edges: DataFrame) -> DataFrame:
-    """``id, reach1, reach2``: distinct vertices other than itself within one and two edges."""
+    """``id, reach1, reach2``: distinct vertices other than itself within one and two
+    edges, for every vertex with an outgoing edge (a self-loop alone gives 0, 0)."""
     p = cut_lineage(simple_directed(edges))
     two = (p.alias("a").join(p.alias("b"), F.col("a.dst") == F.col("b.src"))
            .select(F.col("a.src").alias("id"), F.col("b.dst").alias("t"))
@@ -198,7 +199,11 @@ def two_hop_reach(edges: DataFrame) -> DataFrame:
     one = p.select(F.col("src").alias("id"), F.col("dst").alias("t"))
     r1 = one.groupBy("id").agg(F.count("*").alias("reach1"))
     r2 = one.unionByName(two).distinct().groupBy("id").agg(F.count("*").alias("reach2"))
-    return r1.join(r2, "id")
+    senders = edges.select(F.col("src").alias("id")).distinct()
+    zero = F.lit(0).cast("bigint")
+    return (senders.join(r1, "id", "left").join(r2, "id", "left")
+            .select("id", F.coalesce("reach1", zero).alias("reach1"),
+                    F.coalesce("reach2", zero).alias("reach2")))
 
 
 # ---------------------------------------------------------------- cohesion
