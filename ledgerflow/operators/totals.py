@@ -107,7 +107,7 @@ def payer_amount_stats(transfers: DataFrame) -> DataFrame:
     return transfers.groupBy(F.col("src_key").alias("payer_key")).agg(
         F.count("*").alias("transfers"), F.min("amount").alias("min_amount"),
         F.max("amount").alias("max_amount"),
-        F.avg("amount").cast("double").alias("mean_amount"),
+        (F.sum("amount").cast("double") / F.count("*")).alias("mean_amount"),
         F.stddev_samp(F.col("amount").cast("double")).alias("stddev_amount"))
 
 
@@ -118,7 +118,7 @@ def amount_zscores(transfers: DataFrame) -> DataFrame:
     by adaptive skew-join handling rather than sorted in one window task.
     """
     stats = transfers.groupBy("src_key").agg(
-        F.avg("amount").cast("double").alias("_mean"),
+        (F.sum("amount").cast("double") / F.count("*")).alias("_mean"),
         F.stddev_pop(F.col("amount").cast("double")).alias("_dev"))
     z = F.when(F.col("_dev") != 0, (F.col("amount").cast("double") - F.col("_mean")) / F.col("_dev"))
     return (transfers.join(stats, "src_key")

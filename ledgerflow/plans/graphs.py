@@ -50,11 +50,13 @@ def edge_line_edges(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def events_transfer_edges(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Transfers derived from the shared ``events`` table: payer is the MD5 of the user
-    id, payee the MD5 of the event's ``k`` property, count ``1 + event_id mod 3``."""
+    id, payee the MD5 of the event's ``k`` property, count ``1 + event_id mod 3``.
+    Events missing either endpoint give no edge."""
     ev = read_table(spark, tables_dir, "events")
-    return ev.select(
+    k = F.get_json_object("props", "$.k")
+    return ev.where(F.col("user_id").isNotNull() & k.isNotNull()).select(
         F.md5(F.col("user_id").cast("string")).alias("src_key"),
-        F.md5(F.get_json_object("props", "$.k")).alias("dst_key"),
+        F.md5(k).alias("dst_key"),
         (F.lit(1) + F.pmod("event_id", F.lit(3))).cast("int").alias("weight"))
 
 

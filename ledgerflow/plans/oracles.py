@@ -98,7 +98,8 @@ SEEDED_GRAPH_SUMMARY_SQL = (
 
 EVENTS_TRANSFER_GRAPH_SUMMARY_SQL = (
     "WITH te AS (SELECT md5(CAST(user_id AS VARCHAR)) AS src_key, "
-    "md5(CAST(json_extract(props, '$.k') AS VARCHAR)) AS dst_key FROM events),\n"
+    "md5(CAST(json_extract(props, '$.k') AS VARCHAR)) AS dst_key FROM events "
+    "WHERE user_id IS NOT NULL AND json_extract(props, '$.k') IS NOT NULL),\n"
     + DEGREE_CTES + "\n" + summary_of("deg"))
 
 OUT_DEGREES_SQL = TRANSFER_CTES + ",\n" + DEGREE_CTES + "\nSELECT id, out_degree FROM deg WHERE out_degree > 0"
@@ -169,7 +170,8 @@ MAX_DEGREE_VERTICES_SQL = (
 
 PEOPLE_GRAPH_EXPORT_SQL = (
     EDGE_CTES + _EDGE_DEG + ",\n"
-    "pv AS (SELECT vertex_id AS id, min((name, age)) AS a FROM people GROUP BY vertex_id),\n"
+    "pv AS (SELECT vertex_id AS id, arg_min((name, age), (name IS NOT NULL, name, age IS NOT NULL, age)) AS a "
+    "FROM people GROUP BY vertex_id),\n"
     "ids AS (SELECT id FROM pv UNION SELECT id FROM deg)\n"
     "SELECT ids.id, pv.a[1] AS name, pv.a[2] AS age, coalesce(out_degree, 0)::BIGINT AS out_degree, "
     "coalesce(in_degree, 0)::BIGINT AS in_degree FROM ids LEFT JOIN pv USING (id) LEFT JOIN deg USING (id)")
@@ -285,7 +287,8 @@ TRANSFER_GRAPH_EDGES_SQL = (
 _LATEST_DIRECTORY = (
     "ad AS (SELECT lower(trim(account_key, ' ')) AS account_key, holder, opened, status, updated_at "
     "FROM account_directory),\n"
-    "lat AS (SELECT account_key, arg_max((holder, opened, status, updated_at), (updated_at, holder, opened, status)) AS w, "
+    "lat AS (SELECT account_key, arg_max((holder, opened, status, updated_at), (updated_at, holder IS NOT NULL, holder, "
+    "opened IS NOT NULL, opened, status IS NOT NULL, status)) AS w, "
     "count(DISTINCT updated_at) AS versions FROM ad GROUP BY 1)")
 
 ACCOUNT_DIRECTORY_LATEST_SQL = (
@@ -502,7 +505,8 @@ TRANSFER_VERTEX_DIRECTORY_GRAPH_SQL = (
     "keys AS (SELECT DISTINCT key FROM (SELECT src_key AS key FROM te UNION ALL SELECT dst_key FROM te "
     "UNION ALL SELECT account_key FROM account_directory)),\n"
     f"kv AS (SELECT {vid('key')} AS id, min(key) AS key FROM keys GROUP BY 1),\n"
-    "lat AS (SELECT account_key AS key, arg_max((holder, status), (updated_at, holder, status)) AS w "
+    "lat AS (SELECT account_key AS key, arg_max((holder, status), (updated_at, holder IS NOT NULL, holder, "
+    "status IS NOT NULL, status)) AS w "
     "FROM account_directory GROUP BY 1)\n"
     "SELECT kv.id, kv.key, lat.w[1] AS holder, lat.w[2] AS status, coalesce(out_degree, 0)::BIGINT AS out_degree, "
     "coalesce(in_degree, 0)::BIGINT AS in_degree FROM kv LEFT JOIN lat USING (key) LEFT JOIN deg USING (id)")
