@@ -22,17 +22,40 @@ from ..session import cut_lineage
 MAX_ROUNDS = 10_000
 
 
+class Rounds:
+    """Materialises the state of each round of an iterative job.
+
+    Every round is written as a reliable checkpoint on the shared folder: a lost
+    executor never forces recomputation of earlier rounds, and the plan of each round
+    stays one round deep (merely caching a round would let plans grow with every
+    round and planning time with them).
+    """
+
+    def __init__(self):
+        self.n = 0
+
+    def keep(self, df: DataFrame) -> DataFrame:
+        self.n += 1
+        return cut_lineage(df)
+
+    def close(self) -> None:
+        self.n = 0
+
+
 def _iterate(state: DataFrame, step: Callable[[DataFrame], DataFrame], value: str,
              what: str) -> DataFrame:
-    """Apply ``step`` until no vertex's ``value`` changes; each round is checkpointed."""
+    """Apply ``step`` until no vertex's ``value`` changes."""
+    rounds = Rounds()
     state = cut_lineage(state)
     for _ in range(MAX_ROUNDS):
-        new = cut_lineage(step(state))
+        new = rounds.keep(step(state))
         moved = (new.alias("n").join(state.alias("o"), "id")
                  .where(~F.col(f"n.{value}").eqNullSafe(F.col(f"o.{value}"))).count())
         state = new
         if moved == 0:
-            return state
+            out = cut_lineage(state)
+            rounds.close()
+            return out
     raise RuntimeError(f"{what} did not converge")
 
 
@@ -152,41 +175,53 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-12) -> Dat
     state = cut_lineage(verts.join(out_w, "id", "left")
                         .select("id", F.col("out").isNull().alias("dangling"),
                                 F.lit(1.0 / n_v).alias("rank")))
+    rounds = Rounds()
+    dangling = state.where("dangling").agg(F.sum("rank")).first()[0] or 0.0
     for _ in range(MAX_ROUNDS):
-        dangling = state.where("dangling").agg(F.sum("rank")).first()[0] or 0.0
         base = (1 - damping) / n_v + damping * dangling / n_v
         inflow = (share.join(state.select(F.col("id").alias("src"), "rank"), "src")
                   .groupBy(F.col("dst").alias("id")).agg(F.sum(F.col("w") * F.col("rank")).alias("inflow")))
-        new = cut_lineage(state.join(inflow, "id", "left").select(
-            "id", "dangling", (F.lit(base) + damping * F.coalesce("inflow", F.lit(0.0))).alias("rank")))
-        delta = (new.alias("a").join(state.alias("b"), "id")
-                 .agg(F.sum(F.abs(F.col("a.rank") - F.col("b.rank")))).first()[0] or 0.0)
-        state = new
-        if delta < tol:
-            return state.select("id", "rank")
+        new = rounds.keep(state.join(inflow, "id", "left").select(
+            "id", "dangling", (F.lit(base) + damping * F.coalesce("inflow", F.lit(0.0))).alias("rank"),
+            F.col("rank").alias("prev")))
+        delta, dangling = new.agg(F.sum(F.abs(F.col("rank") - F.col("prev"))),
+                                  F.sum(F.when(F.col("dangling"), F.col("rank")))).first()
+        dangling = dangling or 0.0
+        state = new.drop("prev")
+        if (delta or 0.0) < tol:
+            out = cut_lineage(state.select("id", "rank"))
+            rounds.close()
+            return out
     raise RuntimeError("pagerank did not converge")
 
 
-def bfs_hops(edges: DataFrame, source: Column | int) -> DataFrame:
-    """``id, hops``: fewest directed edges from ``source`` to every reachable vertex."""
+def bfs_hops(edges: DataFrame, source: int) -> DataFrame:
+    """``id, hops``: fewest directed edges from ``source`` to every reachable vertex.
+
+    Each round expands the frontier by one join with the edges and drops vertices
+    already reached.
+    """
     spark = edges.sparkSession
     pairs = cut_lineage(simple_directed(edges))
-    src_id = source if isinstance(source, int) else None
-    visited = cut_lineage(spark.range(1).select(F.lit(src_id).cast("bigint").alias("id"),
+    visited = cut_lineage(spark.range(1).select(F.lit(source).cast("bigint").alias("id"),
                                                 F.lit(0).alias("hops")))
     frontier = visited
+    fronts, seen = Rounds(), Rounds()
     hop = 0
     while not frontier.isEmpty():
         hop += 1
+        if hop > MAX_ROUNDS:
+            raise RuntimeError("search did not finish")
         nxt = (pairs.join(frontier.select(F.col("id").alias("src")), "src")
                .select(F.col("dst").alias("id")).distinct()
                .join(visited, "id", "left_anti")
                .select("id", F.lit(hop).alias("hops")))
-        frontier = cut_lineage(nxt)
-        visited = cut_lineage(visited.unionByName(frontier))
-        if hop > MAX_ROUNDS:
-            raise RuntimeError("search did not finish")
-    return visited
+        frontier = fronts.keep(nxt)
+        visited = seen.keep(visited.unionByName(frontier))
+    out = cut_lineage(visited)
+    fronts.close()
+    seen.close()
+    return out
 
 
 def two_hop_reach(edges: DataFrame) -> DataFrame:
