@@ -428,6 +428,11 @@ INGEST_LANDED_TRANSFERS_SQL = (
     _LANDED_PARSED + "\nSELECT path, line_no, src_key, dst_key, amount, weight FROM dt "
     "WHERE nf >= 4 AND amount IS NOT NULL AND weight IS NOT NULL")
 
+QUARANTINE_LANDED_LINES_SQL = (
+    _LANDED_PARSED.replace("dt AS (SELECT path, line_no, len(f)", "dt AS (SELECT path, line_no, value, len(f)")
+    + "\nSELECT path, line_no, value, CASE WHEN nf < 4 THEN 'fields' WHEN amount IS NULL THEN 'amount' "
+    "ELSE 'count' END AS reason FROM dt WHERE nf < 4 OR amount IS NULL OR weight IS NULL")
+
 LANDED_FILES_GRAPH_SUMMARY_SQL = (
     _LANDED_PARSED + ",\nte AS (SELECT * FROM dt WHERE nf >= 4 AND weight IS NOT NULL),\n"
     + DEGREE_CTES + "\n" + summary_of("deg"))
@@ -576,6 +581,7 @@ ORACLE_SQL = {
     "matching_files_to_topic": MATCHING_FILES_TO_TOPIC_SQL,
     "ingest_landed_transfers": INGEST_LANDED_TRANSFERS_SQL,
     "landed_files_graph_summary": LANDED_FILES_GRAPH_SUMMARY_SQL,
+    "quarantine_landed_lines": QUARANTINE_LANDED_LINES_SQL,
     "combined_out_degrees": COMBINED_OUT_DEGREES_SQL,
     "landed_lines_missing_from_topic": LANDED_LINES_MISSING_FROM_TOPIC_SQL,
     "triangle_counts": TRIANGLE_COUNTS_SQL,
