@@ -13,8 +13,8 @@ for one global series, every message) in one task. Instead:
 2. A per-block count of valid readings (one row per block) gives each block's
    number of earlier valid readings; with a window inside the block this yields
    ``c``, the number of valid readings up to each message.
-3. Valid readings are regrouped by ``(c - 1) div B``; each group also receives the
-   last ``n - 1`` readings of the group before, so a bounded sliding row frame gives
+3. Valid readings are regrouped by ``(c - 1) div B``; each group also receives copies
+   of the ``n - 1`` readings ranked just before it, so a bounded sliding row frame gives
    the mean at every valid rank.
 4. Each message takes the mean at rank ``c``: its own if valid, otherwise that of
    the last valid reading before it.
@@ -66,8 +66,12 @@ def moving_average(df: DataFrame, n: int, series: Sequence[str], order: Sequence
         *series, F.col("_c").alias("_rank"), F.col(value).alias("_v"))
     grp = F.floor((F.col("_rank") - 1) / block)
     own = vals.select(*series, "_rank", "_v", grp.alias("_g"), F.lit(False).alias("_copy"))
-    tail = vals.where(F.pmod(F.col("_rank") - 1, F.lit(block)) >= block - (n - 1)).select(
-        *series, "_rank", "_v", (grp + 1).alias("_g"), F.lit(True).alias("_copy"))
+    # A reading of rank r is also needed by ranks up to r + n - 1, which may lie in
+    # the following groups; it is copied into each of them.
+    last_needed = F.floor((F.col("_rank") + (n - 2)) / block)
+    tail = (vals.where(last_needed > grp)
+            .select(*series, "_rank", "_v", F.explode(F.sequence(grp + 1, last_needed)).alias("_g"))
+            .withColumn("_copy", F.lit(True)))
     frame = Window.partitionBy(*series, "_g").orderBy("_rank").rowsBetween(-(n - 1), 0)
     means = (own.unionByName(tail)
              .withColumn("_s", F.sum("_v").over(frame).cast("bigint"))
