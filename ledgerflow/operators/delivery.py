@@ -36,8 +36,8 @@ def partition_offsets(msgs: DataFrame) -> DataFrame:
 def repeated_deliveries(msgs: DataFrame) -> DataFrame:
     """Two kinds of repeat: the same message delivered more than once ('delivery') and
     the same value bytes carried by more than one distinct message ('resend')."""
-    per_msg = msgs.groupBy(*MESSAGE_KEY).agg(F.count("*").alias("rows"),
-                                             F.first("value").alias("value"))
+    # Copies are exact, so grouping by the value too keeps one row per message.
+    per_msg = msgs.groupBy(*MESSAGE_KEY, "value").agg(F.count("*").alias("rows"))
     delivery = per_msg.where(F.col("rows") > 1).select(
         F.lit("delivery").alias("kind"), *MESSAGE_KEY,
         F.lit(None).cast("string").alias("value"), F.col("rows").alias("copies"))
@@ -59,7 +59,7 @@ def late_messages(msgs: DataFrame, block: int = OFFSET_BLOCK) -> DataFrame:
     block comes from a per-block table (one row per block); inside a block a window
     over at most ``block`` messages supplies the rest.
     """
-    m = msgs.select(*MESSAGE_KEY, F.col("timestamp").alias("ts")).dropDuplicates(MESSAGE_KEY) \
+    m = msgs.select(*MESSAGE_KEY, F.col("timestamp").alias("ts")).distinct() \
         .withColumn("blk", F.floor(F.col("offset") / block))
     blocks = m.groupBy("topic", "partition", "blk").agg(F.max("ts").alias("bmax"))
     before = Window.partitionBy("topic", "partition").orderBy("blk") \
@@ -79,7 +79,7 @@ def message_rates(msgs: DataFrame, minutes: int = 1) -> DataFrame:
     per_msg = msgs.select(*MESSAGE_KEY, "timestamp",
                           F.coalesce(F.octet_length("value"), F.lit(0)).alias("bytes"),
                           F.col("value").isNull().cast("int").alias("is_null")) \
-        .dropDuplicates(MESSAGE_KEY)
+        .distinct()
     w = F.window("timestamp", f"{minutes} minutes")
     return (per_msg.groupBy("topic", w.alias("w"))
             .agg(F.count("*").alias("messages"), F.sum("bytes").cast("bigint").alias("value_bytes"),

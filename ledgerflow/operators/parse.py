@@ -84,7 +84,7 @@ def transfer_messages(msgs: DataFrame, amount_needed: bool = True, keep_ts: bool
     """
     cols = [*MESSAGE_KEY, *(["ts"] if keep_ts else []), *TRANSFER_COLUMNS]
     typed = ingest_transfers(message_text(msgs), amount_needed=amount_needed).select(*cols)
-    return typed.dropDuplicates(MESSAGE_KEY)
+    return typed.distinct()
 
 
 def message_keys(msgs: DataFrame, min_fields: int = 2) -> DataFrame:
@@ -139,5 +139,5 @@ def numeric_readings(msgs: DataFrame, keep_invalid: bool = False) -> DataFrame:
     """
     out = msgs.select(*MESSAGE_KEY, F.col("timestamp").alias("ts"),
                       utf8("key").alias("key"),
-                      parse_int32(utf8("value")).alias("reading")).dropDuplicates(MESSAGE_KEY)
+                      parse_int32(utf8("value")).alias("reading")).distinct()
     return out if keep_invalid else out.where(F.col("reading").isNotNull())

@@ -21,7 +21,7 @@ def message_lines(msgs: DataFrame) -> DataFrame:
     """Distinct text messages: ``topic, partition, offset, ts, msg_key, value``."""
     return msgs.select(*MESSAGE_KEY, F.col("timestamp").alias("ts"),
                        utf8("key").alias("msg_key"), utf8("value").alias("value")) \
-        .dropDuplicates(MESSAGE_KEY)
+        .distinct()
 
 
 def tokenize(lines: DataFrame, text: str = "value", keep: tuple[str, ...] = ()) -> DataFrame:

@@ -141,7 +141,7 @@ def approx_heavy_payers(spark: SparkSession, tables_dir: str, share: float = 0.0
     Counts are exact per payer (a combining aggregate); the report threshold sits
     between ``share / 2`` and ``share`` so that borderline payers are still found.
     """
-    k = message_keys(read_table(spark, tables_dir, "transfer_msgs")).dropDuplicates(MESSAGE_KEY)
+    k = message_keys(read_table(spark, tables_dir, "transfer_msgs")).distinct()
     per = k.groupBy(F.col("src_key").alias("payer_key")).agg(F.count("*").alias("n"))
     total = per.select(F.sum("n")).scalar()
     return (per.select("payer_key", (F.col("n") / total).cast("double").alias("approx_share"))
@@ -155,7 +155,7 @@ def approx_amount_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
          .where(F.size("_p") >= 3)
          .select(*MESSAGE_KEY, parse_amount(field("_p", 3)).cast("double").alias("amount"))
          .where(F.col("amount").isNotNull())
-         .dropDuplicates(MESSAGE_KEY))
+         .distinct())
     qs = [0.5, 0.9, 0.99]
     pct = m.groupBy("topic").agg(F.percentile_approx("amount", qs, 20000).alias("_a"))
     return pct.select("topic", F.inline(F.arrays_zip(

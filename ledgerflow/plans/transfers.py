@@ -42,7 +42,7 @@ def parse_transfer_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 def quarantine_transfer_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Messages that do not parse, with the first failed check: fields, amount, count."""
     q = quarantine_transfers(message_text(_msgs(spark, tables_dir)))
-    return q.select(*MESSAGE_KEY, "value", "reason").dropDuplicates(MESSAGE_KEY)
+    return q.select(*MESSAGE_KEY, "value", "reason").distinct()
 
 
 def running_transfer_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -60,7 +60,7 @@ def running_amount_sums_double(spark: SparkSession, tables_dir: str) -> DataFram
          .select(*MESSAGE_KEY, field("_p", 1).alias("src_key"),
                  parse_amount_double(field("_p", 3)).alias("amount"))
          .where(F.col("amount").isNotNull())
-         .dropDuplicates(MESSAGE_KEY))
+         .distinct())
     per_key = m.groupBy("src_key").agg(F.sum("amount").alias("amount_sum"))
     return (per_key.withColumn("id", vertex_id("src_key"))
             .groupBy("id").agg(F.sum("amount_sum").alias("amount_sum")))
@@ -131,5 +131,5 @@ def payer_totals_with_holder(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def unknown_account_transfers(spark: SparkSession, tables_dir: str) -> DataFrame:
-    msgs = message_keys(_msgs(spark, tables_dir)).dropDuplicates(MESSAGE_KEY)
+    msgs = message_keys(_msgs(spark, tables_dir)).distinct()
     return T.unknown_accounts(msgs, read_table(spark, tables_dir, "account_directory"))

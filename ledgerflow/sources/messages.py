@@ -70,15 +70,27 @@ def read_topics(spark: SparkSession, topics: Iterable[str] | None = None, *,
     return df
 
 
+def one_per_message(df: DataFrame) -> DataFrame:
+    """Keep one row per message of a projection that includes the message key.
+
+    A redelivered message is an exact copy, so rows that agree on
+    ``(topic, partition, offset)`` agree on every column derived from the message.
+    A distinct over the projected columns is then the same as keeping one row per key,
+    and it runs as a combining hash aggregate (keeping the first row of each key would
+    need a sort-based aggregate for string columns).
+    """
+    return df.distinct()
+
+
 def distinct_messages(df: DataFrame, *cols: str) -> DataFrame:
     """Keep one row per message, projecting ``cols`` (all when empty) first.
 
-    Copies are exact, so projecting before deduplicating only shrinks the shuffle.
+    Projecting before deduplicating only shrinks the shuffle.
     """
     if cols:
         keep = list(dict.fromkeys([*MESSAGE_KEY, *cols]))
         df = df.select(*keep)
-    return df.dropDuplicates(MESSAGE_KEY)
+    return one_per_message(df)
 
 
 def decode_messages(df: DataFrame) -> DataFrame:
