@@ -44,18 +44,19 @@ class Rounds:
 
 def _iterate(state: DataFrame, step: Callable[[DataFrame], DataFrame], value: str,
              what: str) -> DataFrame:
-    """Apply ``step`` until no vertex's ``value`` changes."""
+    """Apply ``step`` until no vertex's ``value`` changes.
+
+    ``step`` returns the next state with the previous value kept in ``_prev``, so the
+    convergence check is a scan of the checkpointed round, not another join.
+    """
     rounds = Rounds()
     state = cut_lineage(state)
     for _ in range(MAX_ROUNDS):
         new = rounds.keep(step(state))
-        moved = (new.alias("n").join(state.alias("o"), "id")
-                 .where(~F.col(f"n.{value}").eqNullSafe(F.col(f"o.{value}"))).count())
-        state = new
+        moved = new.where(~F.col(value).eqNullSafe(F.col("_prev"))).count()
+        state = new.drop("_prev")
         if moved == 0:
-            out = cut_lineage(state)
-            rounds.close()
-            return out
+            return state
     raise RuntimeError(f"{what} did not converge")
 
 
@@ -86,17 +87,19 @@ def connected_components(edges: DataFrame) -> DataFrame:
     Min-label propagation with pointer jumping: each round a vertex takes the
     smallest label among itself and its neighbours, then the label of its label.
     """
-    und = simple_undirected(edges)
+    edges = cut_lineage(edges)
+    und = cut_lineage(simple_undirected(edges))
     labels = vertices_of(edges).select("id", F.col("id").alias("label"))
 
     def step(lab: DataFrame) -> DataFrame:
         nb = (und.join(lab.select(F.col("id").alias("v"), F.col("label").alias("lv")), "v")
               .groupBy("u").agg(F.min("lv").alias("m")))
         new = (lab.join(nb, lab["id"] == nb["u"], "left")
-               .select("id", F.least("label", F.coalesce("m", "label")).alias("label")))
+               .select("id", F.col("label").alias("_prev"),
+                       F.least("label", F.coalesce("m", "label")).alias("label")))
         hop = new.select(F.col("id").alias("l2"), F.col("label").alias("jump"))
         return (new.join(hop, new["label"] == hop["l2"], "left")
-                .select("id", F.least("label", F.coalesce("jump", "label")).alias("label")))
+                .select("id", F.least("label", F.coalesce("jump", "label")).alias("label"), "_prev"))
 
     out = _iterate(labels, step, "label", "connected components")
     return out.select("id", F.col("label").alias("component"))
@@ -110,7 +113,8 @@ def strongly_connected_components(edges: DataFrame) -> DataFrame:
     propagated forward, and each color's root collects, backwards inside its color,
     the vertices it is reached from. Found components leave the graph; repeat.
     """
-    pairs = simple_directed(edges)
+    edges = cut_lineage(edges)
+    pairs = cut_lineage(simple_directed(edges))
     remaining = vertices_of(edges)
     found: list[DataFrame] = []
     for _ in range(MAX_ROUNDS):
@@ -131,7 +135,8 @@ def strongly_connected_components(edges: DataFrame) -> DataFrame:
         def forward(col: DataFrame) -> DataFrame:
             inc = (e.join(col.select(F.col("id").alias("src"), F.col("c").alias("cs")), "src")
                    .groupBy(F.col("dst").alias("id")).agg(F.min("cs").alias("m")))
-            return col.join(inc, "id", "left").select("id", F.least("c", F.coalesce("m", "c")).alias("c"))
+            return col.join(inc, "id", "left").select(
+                "id", F.least("c", F.coalesce("m", "c")).alias("c"), F.col("c").alias("_prev"))
 
         color = _iterate(color, forward, "c", "forward coloring")
         reached = color.select("id", "c", (F.col("id") == F.col("c")).alias("r"))
@@ -141,7 +146,7 @@ def strongly_connected_components(edges: DataFrame) -> DataFrame:
                    .select(F.col("src").alias("id"), "cd").distinct())
             return (st.join(hit, "id", "left")
                     .select("id", "c", (F.col("r") | (F.coalesce(F.col("cd") == F.col("c"), F.lit(False))))
-                            .alias("r")))
+                            .alias("r"), F.col("r").alias("_prev")))
 
         reached = _iterate(reached, backward, "r", "backward reach")
         comp = reached.where("r").select("id", F.col("c").alias("component"))
@@ -161,10 +166,11 @@ def strongly_connected_components(edges: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- ranking and reach
 
-def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-12) -> DataFrame:
+def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-10) -> DataFrame:
     """``id, rank``: PageRank with multi-edges as separate links and dangling mass
     spread evenly; ranks sum to 1. Iterates until the total absolute change < ``tol``."""
     n_col = F.col("n") if "n" in edges.columns else F.lit(1).cast("bigint")
+    edges = cut_lineage(edges)
     links = edges.select("src", "dst", n_col.alias("n"))
     out_w = links.groupBy(F.col("src").alias("id")).agg(F.sum("n").alias("out"))
     verts = vertices_of(edges)
@@ -202,6 +208,7 @@ def bfs_hops(edges: DataFrame, source: int) -> DataFrame:
     already reached.
     """
     spark = edges.sparkSession
+    edges = cut_lineage(edges)
     pairs = cut_lineage(simple_directed(edges))
     visited = cut_lineage(spark.range(1).select(F.lit(source).cast("bigint").alias("id"),
                                                 F.lit(0).alias("hops")))
@@ -227,6 +234,7 @@ def bfs_hops(edges: DataFrame, source: int) -> DataFrame:
 def two_hop_reach(edges: DataFrame) -> DataFrame:
     """``id, reach1, reach2``: distinct vertices other than itself within one and two
     edges, for every vertex with an outgoing edge (a self-loop alone gives 0, 0)."""
+    edges = cut_lineage(edges)
     p = cut_lineage(simple_directed(edges))
     two = (p.alias("a").join(p.alias("b"), F.col("a.dst") == F.col("b.src"))
            .select(F.col("a.src").alias("id"), F.col("b.dst").alias("t"))
@@ -266,6 +274,7 @@ def triangles(edges: DataFrame) -> DataFrame:
 
 def triangle_counts(edges: DataFrame) -> DataFrame:
     """``id, triangles`` for every vertex with an edge in the simple undirected graph."""
+    edges = cut_lineage(edges)
     und = simple_undirected(edges)
     t = triangles(edges)
     per = t.select(F.explode(F.array("a", "b", "c")).alias("id")).groupBy("id").agg(
@@ -279,6 +288,7 @@ def directed_three_cycles(edges: DataFrame) -> DataFrame:
     """``a, b, c, edges``: directed 3-cycles a->b->c->a with a the smallest id; ``edges``
     multiplies the three edge multiplicities."""
     n_col = F.col("n") if "n" in edges.columns else F.lit(1).cast("bigint")
+    edges = cut_lineage(edges)
     mult = (edges.where(F.col("src") != F.col("dst"))
             .groupBy("src", "dst").agg(F.sum(n_col).alias("m")))
     t = triangles(edges)
@@ -302,6 +312,7 @@ def core_numbers(edges: DataFrame) -> DataFrame:
     neighbours' estimates until nothing changes. Neighbour estimates are counted per
     distinct value, so a vertex's work is bounded by the distinct estimates it sees.
     """
+    edges = cut_lineage(edges)
     und = cut_lineage(simple_undirected(edges))
     est = und.groupBy(F.col("u").alias("id")).agg(F.count("*").alias("core"))
 
@@ -311,7 +322,8 @@ def core_numbers(edges: DataFrame) -> DataFrame:
         w = Window.partitionBy("u").orderBy(F.col("e").desc()).rowsBetween(Window.unboundedPreceding, 0)
         h = (nb.withColumn("ge", F.sum("c").over(w))
              .groupBy(F.col("u").alias("id")).agg(F.max(F.least("e", "ge")).alias("h")))
-        return cur.join(h, "id").select("id", F.least("core", "h").alias("core"))
+        return cur.join(h, "id").select("id", F.least("core", "h").alias("core"),
+                                        F.col("core").alias("_prev"))
 
     out = _iterate(est, step, "core", "core numbers")
     return out.select("id", F.col("core").cast("int").alias("core"))
@@ -324,6 +336,7 @@ def label_propagation(edges: DataFrame, rounds: int = 10) -> DataFrame:
     smallest label); it stops early when no label changes.
     """
     n_col = F.col("n") if "n" in edges.columns else F.lit(1).cast("bigint")
+    edges = cut_lineage(edges)
     e = edges.where(F.col("src") != F.col("dst")).select("src", "dst", n_col.alias("n"))
     und = cut_lineage(e.select(F.col("src").alias("u"), F.col("dst").alias("v"), "n").unionByName(
         e.select(F.col("dst").alias("u"), F.col("src").alias("v"), "n"))
