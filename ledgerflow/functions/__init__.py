@@ -1,6 +1,6 @@
 """Column expressions shared by every job."""
 
-from .ids import ID_MASK, ids_for_keys, vertex_id
+from .ids import ID_MASK, assign_ids, vertex_id
 from .numbers import (
     is_amount_text, is_integer_text, parse_amount, parse_amount_double, parse_int32,
     parse_int64,
@@ -9,7 +9,7 @@ from .text import EDGE_SEP, TRANSFER_SEP, byte_length, field, fields, strip_cr,
 from .tokens import normalized_tokens, space_tokens
 
 __all__ = [
-    "ID_MASK", "ids_for_keys", "vertex_id", "is_amount_text", "is_integer_text",
+    "ID_MASK", "assign_ids", "vertex_id", "is_amount_text", "is_integer_text",
     "parse_amount", "parse_amount_double", "parse_int32", "parse_int64", "EDGE_SEP",
     "TRANSFER_SEP", "byte_length", "field", "fields", "strip_cr", "utf8",
     "normalized_tokens", "space_tokens",

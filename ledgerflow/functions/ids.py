@@ -6,7 +6,7 @@ no lookup table or shuffle, so every executor assigns the same id independently.
 Distinct keys can collide and then share a vertex.
 
 The expression is evaluated per row with a higher-order function, so jobs that see a
-key many times first reduce to distinct keys and hash those (see ``ids_for_keys``).
+key many times first reduce to distinct keys and hash those.
 """
 
 from __future__ import annotations
@@ -30,6 +30,6 @@ def vertex_id(key: Column | str) -> Column:
     )
 
 
-def ids_for_keys(keys: DataFrame, key: str = "key", out: str = "id") -> DataFrame:
-    """Add the id column to a table of keys (hash each row once)."""
-    return keys.withColumn(out, vertex_id(key))
+def assign_ids(df: DataFrame, key: str, out: str = "id") -> DataFrame:
+    """Add the vertex id of the string column ``key`` as column ``out``."""
+    return df.withColumn(out, vertex_id(key))

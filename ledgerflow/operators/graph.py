@@ -61,6 +61,26 @@ def endpoint_ids(edges: DataFrame) -> DataFrame:
     return edges.select(F.explode(F.array("src", "dst")).alias("id")).distinct()
 
 
+def transfer_edges(transfers: DataFrame, id_of=vertex_id) -> DataFrame:
+    """One edge per transfer: payer id to payee id, weighted by the transfer count.
+
+    ``id_of`` maps a key column to an id column; the default is the base-131 hash.
+    """
+    return transfers.select(id_of(F.col("src_key")).alias("src"), id_of(F.col("dst_key")).alias("dst"),
+                            "weight")
+
+
+def transfer_vertices(transfers: DataFrame, known: DataFrame | None = None) -> DataFrame:
+    """``id, key``: one vertex per id among the payer and payee keys (plus ``known``
+    vertices with ``id, key``), keeping the smallest key of colliding ids."""
+    keys = transfers.select(F.explode(F.array("src_key", "dst_key")).alias("key")).distinct()
+    v = keys.select(vertex_id("key").alias("id"), "key")
+    if known is not None:
+        v = v.unionByName(known.select("id", "key"))
+    return (v.groupBy("id").agg(F.min(F.col("key").cast("binary")).alias("_k"))
+            .select("id", F.col("_k").cast("string").alias("key")))
+
+
 def append_edges(edges: DataFrame, new_edges: DataFrame) -> DataFrame:
     """Bag union of two edge tables; duplicates stay."""
     return edges.unionByName(new_edges)
@@ -178,6 +198,11 @@ def max_degree_vertices(deg: DataFrame) -> DataFrame:
     return s.select(F.inline(rows)).where(F.col("id").isNotNull())
 
 
+def max_degree_vertex(deg: DataFrame, direction: str = "total") -> DataFrame:
+    """``id, degree`` of the top vertex by 'out', 'in' or 'total' degree (smallest id on ties)."""
+    return max_degree_vertices(deg).where(F.col("direction") == direction).select("id", "degree")
+
+
 def degree_distribution(deg: DataFrame) -> DataFrame:
     """``degree, vertices, edges_share``: how many vertices have each total degree."""
     counts = deg.groupBy("degree").agg(F.count("*").alias("vertices"))
@@ -265,6 +290,17 @@ def id_collisions(keys: DataFrame, key: str = "key") -> DataFrame:
                     F.size("_ks").cast("int").alias("n_keys")))
 
 
+def write_edge_report(edges: DataFrame, path: str, mode: str = "overwrite") -> None:
+    """Write the edge report as text files, one line per edge."""
+    edge_report(edges).select("report").write.mode(mode).text(path)
+
+
+def export_graph(graph: Graph, path: str, mode: str = "overwrite") -> None:
+    """Write a graph as two parquet tables, ``path/vertices`` and ``path/edges``."""
+    graph.vertices.write.mode(mode).parquet(f"{path.rstrip('/')}/vertices")
+    graph.edges.write.mode(mode).parquet(f"{path.rstrip('/')}/edges")
+
+
 def edge_report(edges: DataFrame) -> DataFrame:
     """Edges rendered as ``srcId: S dstId: D attr: W`` text."""
     return edges.select(*[c for c in edges.columns if c not in ("src", "dst", "weight")],

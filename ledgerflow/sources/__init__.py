@@ -16,8 +16,13 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
 
 
+def preview(df: DataFrame, n: int = 10, order_by: list | None = None) -> DataFrame:
+    """The first ``n`` rows of a result, in ``order_by`` order when given (a top-n, not a sort)."""
+    return (df.orderBy(*order_by) if order_by else df).limit(n)
+
+
 __all__ = [
-    "read_table", "file_lines", "folder_files", "landed_lines", "read_lines",
+    "read_table", "preview", "file_lines", "folder_files", "landed_lines", "read_lines",
     "stream_lines", "MESSAGE_KEY", "MESSAGE_SCHEMA", "decode_messages",
     "distinct_messages", "read_messages", "read_topics", "to_message_rows", "write_topic",
 ]

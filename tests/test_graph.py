@@ -90,3 +90,36 @@ def test_hourly_snapshots_match_prefix_summaries(spark):
         prefix = df.where(F.col("ts") < F.lit(s.snapshot_end))
         want = G.summarize_degrees(G.key_degrees(prefix)).first()
         assert tuple(s)[1:] == tuple(want)
+
+
+def test_small_api_pieces(spark, scratch):
+    from ledgerflow.sources import preview
+    lines = [("a\x01ab\x01250.0\x011",), ("a\x01ab\x0150\x012",), ("ab\x01a\x0110.25\x011",)]
+    t = ingest_transfers(spark.createDataFrame(lines, "value string"))
+    e = G.transfer_edges(t)
+    assert sorted(map(tuple, e.collect())) == [(97, 12805, 1), (97, 12805, 2), (12805, 97, 1)]
+    v = {tuple(r) for r in G.transfer_vertices(t, spark.createDataFrame([(5, "k")], "id bigint, key string")).collect()}
+    assert v == {(97, "a"), (12805, "ab"), (5, "k")}
+    deg = G.degrees(e)
+    assert tuple(G.max_degree_vertex(deg, "in").first()) == (12805, 2)
+    assert [r.id for r in preview(deg, 1, [F.col("id").desc()]).collect()] == [12805]
+    G.write_edge_report(e.withColumn("line_id", F.lit(1)), f"{scratch}/report")
+    assert sorted(r.value for r in spark.read.text(f"{scratch}/report").collect())[0] == "srcId: 12805 dstId: 97 attr: 1"
+    G.export_graph(small_graph(spark), f"{scratch}/g")
+    assert spark.read.parquet(f"{scratch}/g/vertices").count() == 6
+    assert spark.read.parquet(f"{scratch}/g/edges").count() == 8
+
+
+def test_directory_upsert_keeps_newer_versions(spark):
+    from ledgerflow.operators.totals import latest_accounts, upsert_latest
+    import datetime as dt
+    t = lambda d: dt.datetime(2026, 1, d)
+    # Directory rows made up for the test: a later version, a case variant and a null status.
+    old = spark.createDataFrame([("abc", "Ann", None, "active", t(1)), ("def", "Bo", None, None, t(2))],
+                                "account_key string, holder string, opened date, status string, updated_at timestamp")
+    new = spark.createDataFrame([(" ABC", "Ann B", None, "frozen", t(5)), ("def", "Bob", None, "closed", t(1))],
+                                old.schema)
+    merged = {r.account_key: (r.holder, r.status, r.versions) for r in upsert_latest(latest_accounts(old), new).collect()}
+    assert merged == {"abc": ("Ann B", "frozen", 2), "def": ("Bo", None, 2)}
+    assert merged == {r.account_key: (r.holder, r.status, r.versions)
+                      for r in latest_accounts(old.unionByName(new)).collect()}
