@@ -131,13 +131,15 @@ def quarantine_edges(lines: DataFrame, text: str = "line") -> DataFrame:
 
 # ---------------------------------------------------------------- readings
 
-def numeric_readings(msgs: DataFrame, keep_invalid: bool = False) -> DataFrame:
+def numeric_readings(msgs: DataFrame, keep_invalid: bool = False,
+                     extra: tuple[str, ...] = ("ts", "key")) -> DataFrame:
     """Distinct messages with ``reading``, the value as a 32-bit integer.
 
     A valid value is an optional sign and ASCII digits in the 32-bit range; anything
-    else, null included, is invalid and skipped unless ``keep_invalid``.
+    else, null included, is invalid and skipped unless ``keep_invalid``. ``extra``
+    picks the message time and key columns to keep (only kept columns are shuffled).
     """
-    out = msgs.select(*MESSAGE_KEY, F.col("timestamp").alias("ts"),
-                      utf8("key").alias("key"),
+    cols = {"ts": F.col("timestamp").alias("ts"), "key": utf8("key").alias("key")}
+    out = msgs.select(*MESSAGE_KEY, *[cols[c] for c in extra],
                       parse_int32(utf8("value")).alias("reading")).distinct()
     return out if keep_invalid else out.where(F.col("reading").isNotNull())

@@ -17,10 +17,11 @@ from ..sources.messages import MESSAGE_KEY
 from .topk import top_k_per_group
 
 
-def message_lines(msgs: DataFrame) -> DataFrame:
-    """Distinct text messages: ``topic, partition, offset, ts, msg_key, value``."""
-    return msgs.select(*MESSAGE_KEY, F.col("timestamp").alias("ts"),
-                       utf8("key").alias("msg_key"), utf8("value").alias("value")) \
+def message_lines(msgs: DataFrame, extra: tuple[str, ...] = ("ts", "msg_key")) -> DataFrame:
+    """Distinct text messages: ``topic, partition, offset, *extra, value`` where extra
+    picks ``ts`` (message time) and ``msg_key``; only kept columns are shuffled."""
+    cols = {"ts": F.col("timestamp").alias("ts"), "msg_key": utf8("key").alias("msg_key")}
+    return msgs.select(*MESSAGE_KEY, *[cols[c] for c in extra], utf8("value").alias("value")) \
         .distinct()
 
 

@@ -96,7 +96,7 @@ def moving_average_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All rows appended by the stateful moving-average stream (n = 3 per partition)."""
     root = scratch_path(spark, "moving-average")
     msgs = topic_stream(spark, tables_dir, "reading_msgs")
-    readings = numeric_readings(msgs, keep_invalid=True).select(*MESSAGE_KEY, "reading")
+    readings = numeric_readings(msgs, keep_invalid=True, extra=()).select(*MESSAGE_KEY, "reading")
     _run(J.moving_average_stream(readings, f"{root}/out", f"{root}/ck", n=3))
     return spark.read.parquet(f"{root}/out")
 

@@ -45,16 +45,17 @@ def message_rate_per_minute(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- readings
 
-def _readings(spark: SparkSession, tables_dir: str, keep_invalid: bool) -> DataFrame:
-    return numeric_readings(read_table(spark, tables_dir, "reading_msgs"), keep_invalid)
+def _readings(spark: SparkSession, tables_dir: str, keep_invalid: bool,
+              extra: tuple[str, ...] = ("ts", "key")) -> DataFrame:
+    return numeric_readings(read_table(spark, tables_dir, "reading_msgs"), keep_invalid, extra)
 
 
 def valid_integer_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _readings(spark, tables_dir, False).select(*MESSAGE_KEY, "reading")
+    return _readings(spark, tables_dir, False, ()).select(*MESSAGE_KEY, "reading")
 
 
 def reading_stats_per_minute(spark: SparkSession, tables_dir: str) -> DataFrame:
-    r = _readings(spark, tables_dir, True)
+    r = _readings(spark, tables_dir, True, ("ts",))
     return (r.groupBy("topic", F.window("ts", "1 minute").alias("w"))
             .agg(F.count("reading").alias("readings"),
                  F.sum(F.col("reading").isNull().cast("bigint")).alias("invalid"),
@@ -66,7 +67,7 @@ def reading_stats_per_minute(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def moving_average(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mean of the last three valid readings per topic partition, in offset order."""
-    r = _readings(spark, tables_dir, True)
+    r = _readings(spark, tables_dir, True, ())
     return series_moving_average(r, 3, ["topic", "partition"], ["offset"], by_offset=True)
 
 
@@ -79,15 +80,15 @@ def sensor_moving_average(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def global_moving_average(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mean of the last three valid readings of all topics as one series."""
-    r = _readings(spark, tables_dir, True)
+    r = _readings(spark, tables_dir, True, ("ts",))
     out = series_moving_average(r, 3, [], ["ts", "topic", "partition", "offset"])
     return out.select("topic", "partition", "offset", "mean")
 
 
 # ---------------------------------------------------------------- words
 
-def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return W.message_lines(read_table(spark, tables_dir, "text_msgs"))
+def _lines(spark: SparkSession, tables_dir: str, extra: tuple[str, ...] = ()) -> DataFrame:
+    return W.message_lines(read_table(spark, tables_dir, "text_msgs"), extra)
 
 
 def tokenize_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -99,11 +100,12 @@ def word_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def word_counts_by_key(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return W.word_counts(W.words(_lines(spark, tables_dir), keep=("msg_key",)), by=("msg_key",))
+    return W.word_counts(W.words(_lines(spark, tables_dir, ("msg_key",)), keep=("msg_key",)),
+                         by=("msg_key",))
 
 
 def hourly_word_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return W.tumbling_word_counts(W.words(_lines(spark, tables_dir), keep=("ts",)), "1 hour")
+    return W.tumbling_word_counts(W.words(_lines(spark, tables_dir, ("ts",)), keep=("ts",)), "1 hour")
 
 
 def top_words_per_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -116,11 +118,11 @@ def normalized_word_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def windowed_word_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Counts per word over trailing ten-minute windows ending every two seconds."""
-    return W.sliding_word_counts(W.words(_lines(spark, tables_dir), keep=("ts",)), 600, 2)
+    return W.sliding_word_counts(W.words(_lines(spark, tables_dir, ("ts",)), keep=("ts",)), 600, 2)
 
 
 def approx_distinct_words_per_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
-    w = W.words(_lines(spark, tables_dir), keep=("ts",))
+    w = W.words(_lines(spark, tables_dir, ("ts",)), keep=("ts",))
     return W.approx_distinct_per_window(w, "word").withColumnRenamed("approx", "approx_words")
 
 
