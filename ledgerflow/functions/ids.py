@@ -21,13 +21,22 @@ ID_MASK = (1 << 37) - 1
 
 
 def vertex_id(key: Column | str) -> Column:
-    """Column expression giving the vertex id of a string key (null for null)."""
-    units = F.regexp_extract_all(F.hex(F.encode(col_(key), "UTF-16BE")), F.lit(".{4}"), F.lit(0))
-    return F.aggregate(
-        units,
-        F.lit(0).cast("bigint"),
-        lambda h, u: (h * ID_BASE + F.conv(u, 16, 10).cast("bigint")).bitwiseAND(F.lit(ID_MASK)),
-    )
+    """Column expression giving the vertex id of a string key (null for null).
+
+    The key is split into code points; a code point above U+FFFF contributes its two
+    UTF-16 surrogate units, so the fold runs over exactly the UTF-16 code units.
+    """
+    chars = F.filter(F.split(col_(key), "", -1), lambda c: c != "")
+
+    def fold(h: Column, c: Column) -> Column:
+        cp = F.ascii(c).cast("bigint")
+        bmp = (h * ID_BASE + cp).bitwiseAND(F.lit(ID_MASK))
+        high = F.lit(0xD800) + F.shiftright(cp - 0x10000, 10)
+        low = F.lit(0xDC00) + (cp - 0x10000).bitwiseAND(F.lit(0x3FF))
+        pair = (((h * ID_BASE + high).bitwiseAND(F.lit(ID_MASK))) * ID_BASE + low).bitwiseAND(F.lit(ID_MASK))
+        return F.when(cp < 0x10000, bmp).otherwise(pair)
+
+    return F.aggregate(chars, F.lit(0).cast("bigint"), fold)
 
 
 def assign_ids(df: DataFrame, key: str, out: str = "id") -> DataFrame:
