@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what the jobs return, used to test them.
+"""Expected-result SQL (DuckDB dialect) stating what the jobs return, used to test them.
 
 Each constant is a plain-SQL statement of one job's result over the stored tables,
 registered as views under their table names. They share text fragments for UTF-8

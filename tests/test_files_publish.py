@@ -10,6 +10,7 @@ from ledgerflow.streaming.jobs import landed_ingest_stream
 
 
 def make_folder(root):
+    # File names and lines made up for the test, including hidden names and a subfolder.
     files = {
         "0000012_0": "a\x01b\x0110\x011\r\nb\x01c\x012.5\x012\n",
         "transfers_text_1.txt": "x\x01y\x011\x011\n\nprose line\n",

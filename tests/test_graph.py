@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 from ledgerflow.operators import graph as G
 from ledgerflow.operators.parse import ingest_edges, ingest_transfers
 
-# A six-vertex property graph with attributes and eight weighted edges.
+# A six-vertex property graph with attributes and eight weighted edges; names and ages
+# are made up for the test.
 PEOPLE = [(1, "Alice", 28), (2, "Bob", 27), (3, "Charlie", 65), (4, "David", 42), (5, "Ed", 55), (6, "Fran", 50)]
 EDGES = [(2, 1, 7), (2, 4, 2), (3, 2, 4), (3, 6, 3), (4, 1, 1), (5, 2, 2), (5, 3, 8), (5, 6, 3)]
 

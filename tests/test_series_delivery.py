@@ -24,7 +24,7 @@ def brute_moving_average(values, n):
     return out
 
 
-def test_reference_feed_means(spark):
+def test_counter_feed_means(spark):
     df = spark.createDataFrame([("t", 0, o, o) for o in range(100)],
                                "topic string, partition int, offset bigint, reading int")
     got = [r.mean for r in moving_average(df, 3, ["topic", "partition"], ["offset"], by_offset=True)
