@@ -34,7 +34,8 @@ def shared_dir(spark: SparkSession) -> str:
 
     Taken from ``spark.checkpoint.dir`` (or a checkpoint folder already set on the
     context). Iterative jobs cut their lineage there and streaming jobs keep their
-    offsets and state there, so it must be shared storage on a cluster.
+    offsets and state there, so it must be shared storage on a cluster. When neither
+    is set, a ``_checkpoints`` folder inside the session's warehouse folder is used.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -42,8 +43,8 @@ def shared_dir(spark: SparkSession) -> str:
         "spark.checkpoint.dir", None)
     if current is None:
         if not configured:
-            raise RuntimeError(
-                "spark.checkpoint.dir is not set; point it at a shared folder")
+            warehouse = spark.conf.get("spark.sql.warehouse.dir")
+            configured = f"{warehouse.rstrip('/')}/_checkpoints"
         sc.setCheckpointDir(configured)
         current = sc.getCheckpointDir()
     return configured or current
