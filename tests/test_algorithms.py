@@ -1,6 +1,6 @@
 """Graph algorithms against brute-force versions computed in plain Python."""
 
-from collections import defaultdict, deque
+from collections import defaultdict
 
 import pytest
 

@@ -4,7 +4,6 @@ from decimal import Decimal
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
 
 from ledgerflow.functions import (
     parse_amount, parse_amount_double, parse_int32, parse_int64, space_tokens, utf8, vertex_id,

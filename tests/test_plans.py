@@ -4,7 +4,6 @@ results that do not depend on partitioning."""
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
 
 from ledgerflow.operators import graph as G
 from ledgerflow.plans import graphs as PG

@@ -4,7 +4,6 @@ import datetime
 import random
 
 import pytest
-from pyspark.sql import functions as F
 
 from ledgerflow.operators import delivery as D
 from ledgerflow.operators.series import moving_average
