@@ -78,18 +78,22 @@ def seeded_graph_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def transfer_degrees(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Out-, in- and total degree of every vertex of the transfer graph."""
     return G.key_degrees(transfer_edge_keys(spark, tables_dir))
 
 
 def transfer_out_degrees(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Edges leaving each vertex with at least one outgoing edge."""
     return G.out_degrees(transfer_degrees(spark, tables_dir))
 
 
 def transfer_in_degrees(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Edges entering each vertex with at least one incoming edge."""
     return G.in_degrees(transfer_degrees(spark, tables_dir))
 
 
 def transfer_degree_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Number of vertices per total degree and their share of edge ends."""
     return G.degree_distribution(transfer_degrees(spark, tables_dir))
 
 
@@ -101,6 +105,7 @@ def transfer_weighted_degrees(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def hourly_graph_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Summary of the growing transfer graph at the end of every hour of message time."""
     return G.hourly_snapshots(transfer_edge_keys(spark, tables_dir, keep_ts=True))
 
 
@@ -129,6 +134,7 @@ def hash_collisions(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- edge-line graph
 
 def people_graph(spark: SparkSession, tables_dir: str) -> G.Graph:
+    """Property graph of the ``people`` vertex table and the valid edge lines."""
     people = read_table(spark, tables_dir, "people").select(
         F.col("vertex_id").alias("id"), "name", "age")
     edges = edge_line_edges(spark, tables_dir).select("src", "dst", "weight")
@@ -141,6 +147,7 @@ def edge_graph_size(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def edge_max_degree_vertices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Top vertex by out-, in- and total degree of the edge-line graph."""
     return G.max_degree_vertices(G.degrees(edge_line_edges(spark, tables_dir)))
 
 
@@ -155,6 +162,7 @@ def people_graph_export(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def edge_report_text(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every valid edge line rendered as ``srcId: S dstId: D attr: W``."""
     return G.edge_report(edge_line_edges(spark, tables_dir).select("line_id", "src", "dst", "weight"))
 
 

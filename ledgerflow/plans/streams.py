@@ -49,6 +49,7 @@ def running_transfer_totals_stream(spark: SparkSession, tables_dir: str) -> Data
 
 
 def running_transfer_counts_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Final per-payer-id message counts of the running-count stream."""
     root = scratch_path(spark, "running-counts")
     _run(J.running_counts_stream(topic_stream(spark, tables_dir, "transfer_msgs"),
                                  f"{root}/counts", f"{root}/ck"))
@@ -56,6 +57,7 @@ def running_transfer_counts_stream(spark: SparkSession, tables_dir: str) -> Data
 
 
 def running_amount_sums_double_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Final per-payer-id floating-point amount sums of the running-sum stream."""
     root = scratch_path(spark, "running-double-sums")
     _run(J.running_double_sums_stream(topic_stream(spark, tables_dir, "transfer_msgs"),
                                       f"{root}/sums", f"{root}/ck"))
@@ -80,12 +82,14 @@ def transfer_graph_edges_stream(spark: SparkSession, tables_dir: str) -> DataFra
 
 
 def resumable_transfer_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Typed transfers written by the incremental ingest stream (quarantine kept aside)."""
     root = scratch_path(spark, "transfer-ingest")
     _run(J.transfer_ingest_stream(topic_stream(spark, tables_dir, "transfer_msgs"), root, f"{root}/ck"))
     return spark.read.parquet(f"{root}/transfers").drop("batch_id")
 
 
 def payer_hourly_totals_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Current hourly payer totals from the update log of the hourly-totals stream."""
     root = scratch_path(spark, "hourly-totals")
     _run(J.hourly_totals_stream(topic_stream(spark, tables_dir, "transfer_msgs"),
                                 f"{root}/totals", f"{root}/ck"))

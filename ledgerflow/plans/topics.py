@@ -28,18 +28,22 @@ def all_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def partition_offset_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per topic partition: offset range, messages, gaps, redeliveries and time range."""
     return D.partition_offsets(all_messages(spark, tables_dir))
 
 
 def duplicate_delivery_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Transfer messages delivered more than once and values resent under new offsets."""
     return D.repeated_deliveries(read_table(spark, tables_dir, "transfer_msgs"))
 
 
 def late_message_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Messages behind the latest timestamp already seen in their partition, with the lag."""
     return D.late_messages(all_messages(spark, tables_dir))
 
 
 def message_rate_per_minute(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Messages, value bytes and null values per topic and minute."""
     return D.message_rates(all_messages(spark, tables_dir))
 
 
@@ -51,10 +55,12 @@ def _readings(spark: SparkSession, tables_dir: str, keep_invalid: bool,
 
 
 def valid_integer_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Reading messages whose value is a 32-bit integer."""
     return _readings(spark, tables_dir, False, ()).select(*MESSAGE_KEY, "reading")
 
 
 def reading_stats_per_minute(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per topic and minute: valid and invalid readings, minimum, maximum and mean."""
     r = _readings(spark, tables_dir, True, ("ts",))
     return (r.groupBy("topic", F.window("ts", "1 minute").alias("w"))
             .agg(F.count("reading").alias("readings"),
@@ -92,27 +98,33 @@ def _lines(spark: SparkSession, tables_dir: str, extra: tuple[str, ...] = ()) ->
 
 
 def tokenize_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per space-separated token of every text message, with its position."""
     return W.tokenize(_lines(spark, tables_dir), keep=tuple(MESSAGE_KEY))
 
 
 def word_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Occurrences of every exact word over all text messages."""
     return W.word_counts(W.words(_lines(spark, tables_dir)))
 
 
 def word_counts_by_key(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Word counts per message key (null keys form one group)."""
     return W.word_counts(W.words(_lines(spark, tables_dir, ("msg_key",)), keep=("msg_key",)),
                          by=("msg_key",))
 
 
 def hourly_word_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Word counts per UTC hour of message time."""
     return W.tumbling_word_counts(W.words(_lines(spark, tables_dir, ("ts",)), keep=("ts",)), "1 hour")
 
 
 def top_words_per_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten most frequent non-empty words of each hour."""
     return W.top_words(hourly_word_counts(spark, tables_dir), 10)
 
 
 def normalized_word_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Counts of words folded for case, Unicode form, punctuation and whitespace kind."""
     return W.normalized_word_counts(_lines(spark, tables_dir))
 
 
@@ -122,17 +134,20 @@ def windowed_word_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def approx_distinct_words_per_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """HyperLogLog estimate of distinct words per hour."""
     w = W.words(_lines(spark, tables_dir, ("ts",)), keep=("ts",))
     return W.approx_distinct_per_window(w, "word").withColumnRenamed("approx", "approx_words")
 
 
 def approx_word_frequencies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Count-min estimate of every word's frequency (never below the true count)."""
     return W.count_min_frequencies(W.words(_lines(spark, tables_dir)))
 
 
 # ---------------------------------------------------------------- payer sketches
 
 def approx_distinct_payers_per_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """HyperLogLog estimate of distinct payer keys per hour."""
     k = message_keys(read_table(spark, tables_dir, "transfer_msgs"))
     return W.approx_distinct_per_window(k, "src_key").withColumnRenamed("approx", "approx_payers")
 

@@ -26,6 +26,7 @@ def _msgs(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def transfers(spark: SparkSession, tables_dir: str, keep_ts: bool = False) -> DataFrame:
+    """Typed transfers of distinct messages (optionally with the message time)."""
     return transfer_messages(_msgs(spark, tables_dir), keep_ts=keep_ts)
 
 
@@ -72,30 +73,37 @@ def running_transfer_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def top_payers_by_amount(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten payer keys with the largest total amount."""
     return T.top_payers(transfers(spark, tables_dir), 10)
 
 
 def pair_flows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Transfers, amount and count sums per ordered payer-payee key pair."""
     return T.pair_flows(transfers(spark, tables_dir))
 
 
 def self_transfer_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Accounts that paid themselves: how often, how much, first and last time."""
     return T.self_transfers(transfers(spark, tables_dir, keep_ts=True))
 
 
 def top_counterparties(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For each payer, the three payees that received the most money from it."""
     return T.top_counterparties(transfers(spark, tables_dir), 3)
 
 
 def daily_account_flows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per account and UTC day: sent, received and the running net position."""
     return T.daily_flows(transfers(spark, tables_dir, keep_ts=True))
 
 
 def payer_amount_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per payer key: transfers and minimum, maximum, mean and spread of amounts."""
     return T.payer_amount_stats(transfers(spark, tables_dir))
 
 
 def transfer_amount_zscores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each transfer's amount in standard deviations from its payer's mean."""
     return T.amount_zscores(transfers(spark, tables_dir))
 
 
@@ -105,6 +113,7 @@ def payer_sliding_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def payer_hourly_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Transfers and amount per payer key and UTC hour."""
     return T.hourly_payer_totals(transfers(spark, tables_dir, keep_ts=True))
 
 
@@ -120,10 +129,12 @@ def publish_running_totals_rows(spark: SparkSession, tables_dir: str) -> DataFra
 # ---------------------------------------------------------------- directory
 
 def account_directory_latest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One current row per account of the directory export."""
     return T.latest_accounts(read_table(spark, tables_dir, "account_directory"))
 
 
 def payer_totals_with_holder(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per payer key: totals with holder and status of the matching current directory row."""
     totals = T.payer_totals(transfers(spark, tables_dir))
     accounts = account_directory_latest(spark, tables_dir)
     return T.with_holder(totals, accounts).select(
@@ -131,5 +142,6 @@ def payer_totals_with_holder(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def unknown_account_transfers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Messages naming a payer or payee missing from the directory."""
     msgs = message_keys(_msgs(spark, tables_dir)).distinct()
     return T.unknown_accounts(msgs, read_table(spark, tables_dir, "account_directory"))
