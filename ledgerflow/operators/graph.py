@@ -19,7 +19,6 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
 from ..functions.ids import vertex_id
@@ -307,5 +306,3 @@ def edge_report(edges: DataFrame) -> DataFrame:
                         F.format_string("srcId: %d dstId: %d attr: %d", "src", "dst", "weight")
                         .alias("report"))
 
-
-EMPTY_SUMMARY_SCHEMA = T.StructType([T.StructField(c, T.LongType()) for c in SUMMARY_COLUMNS])
