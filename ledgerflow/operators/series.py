@@ -80,3 +80,20 @@ def moving_average(df: DataFrame, n: int, series: Sequence[str], order: Sequence
              .select(*series, F.col("_rank").alias("_c"), F.expr("_s div _k").alias("mean")))
     # 4. every message takes the mean at its count of valid readings
     return counted.join(means, [*series, "_c"]).select(*series, *order, "mean")
+
+
+def running_total(df: DataFrame, order: str, value: str, out: str, block: int = 1 << 16) -> DataFrame:
+    """Add ``out``, the running sum of ``value`` in ``order`` (a unique integer key).
+
+    Rows are cut into blocks of ``block`` consecutive keys: one table row per block gives
+    each block's total before it, and a window inside each block adds the rest, so no
+    task holds more than one block.
+    """
+    m = df.withColumn("_blk", F.floor(F.col(order) / block))
+    per_block = m.groupBy("_blk").agg(F.sum(value).alias("_t"))
+    earlier = Window.orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
+    carry = per_block.select("_blk", F.coalesce(F.sum("_t").over(earlier), F.lit(0)).alias("_carry"))
+    inside = Window.partitionBy("_blk").orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
+    return (m.join(carry, "_blk")
+            .withColumn(out, (F.col("_carry") + F.sum(value).over(inside)).cast("bigint"))
+            .drop("_blk", "_carry"))

@@ -10,11 +10,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from ..functions.ids import vertex_id
 from ..operators import graph as G
 from ..operators.parse import ingest_edges, message_keys, quarantine_edges, transfer_messages
+from ..operators.series import running_total
 from ..sources import read_table
 
 
@@ -174,13 +174,13 @@ def quarantine_edge_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 def edge_log_lengths(spark: SparkSession, tables_dir: str, batch_seconds: int = 2) -> DataFrame:
     """Running edge-log length after each arrival batch ``[2k, 2k + 2)`` seconds of ``received``.
 
-    One row per batch with a valid edge; the running sum is over the (small) table of
-    batches.
+    One row per batch with a valid edge; the running sum is blocked over batch numbers,
+    so the table of batches is never ordered in a single task.
     """
     step = batch_seconds * 1_000_000
     e = edge_line_edges(spark, tables_dir)
-    per_batch = e.groupBy((F.floor(F.unix_micros("received") / step) * step + step).alias("end")) \
+    per_batch = e.groupBy(F.floor(F.unix_micros("received") / step).alias("k")) \
         .agg(F.count("*").alias("batch_edges"))
-    run = Window.orderBy("end").rowsBetween(Window.unboundedPreceding, 0)
-    return per_batch.select(F.timestamp_micros("end").alias("batch_end"), "batch_edges",
-                            F.sum("batch_edges").over(run).alias("log_length"))
+    run = running_total(per_batch, "k", "batch_edges", "log_length")
+    return run.select(F.timestamp_micros((F.col("k") + 1) * step).alias("batch_end"), "batch_edges",
+                      "log_length")

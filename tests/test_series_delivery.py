@@ -87,3 +87,16 @@ def test_partition_offsets_and_repeats(spark):
     assert rep == {("delivery", 10, None, 2), ("resend", None, "x", 2)}
     rates = D.message_rates(msgs(spark, rows)).collect()
     assert {(x.topic, x.messages, x.value_bytes, x.null_values) for x in rates} == {("a", 3, 3, 0), ("b", 2, 0, 2)}
+
+
+def test_running_total_blocks(spark):
+    from ledgerflow.operators.series import running_total
+    rows = [(k, k % 7) for k in range(0, 200, 3)]
+    df = spark.createDataFrame(rows, "k bigint, v bigint")
+    for block in (1, 4, 1 << 16):
+        got = {r.k: r.t for r in running_total(df, "k", "v", "t", block).collect()}
+        acc, want = 0, {}
+        for k, v in rows:
+            acc += v
+            want[k] = acc
+        assert got == want
