@@ -175,6 +175,8 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-10) -> Dat
     out_w = links.groupBy(F.col("src").alias("id")).agg(F.sum("n").alias("out"))
     verts = vertices_of(edges)
     n_v = verts.count()
+    if not n_v:
+        return edges.sparkSession.createDataFrame([], "id bigint, rank double")
     # Per-link share of the source's rank: n / out(src).
     share = cut_lineage(links.join(out_w.withColumnRenamed("id", "src"), "src")
                         .select("src", "dst", (F.col("n") / F.col("out")).alias("w")))
@@ -300,9 +302,9 @@ def directed_three_cycles(edges: DataFrame) -> DataFrame:
         F.struct(F.col("b").alias("src"), F.col("c").alias("dst")),
         F.struct(F.col("c").alias("src"), F.col("a").alias("dst")))))
     return (legs.join(mult, ["src", "dst"])
-            .groupBy("a", "b", "c").agg(F.count("*").alias("k"), F.product("m").alias("e"))
+            .groupBy("a", "b", "c").agg(F.count("*").alias("k"), F.collect_list("m").alias("m"))
             .where(F.col("k") == 3)
-            .select("a", "b", "c", F.col("e").cast("bigint").alias("edges")))
+            .select("a", "b", "c", (F.col("m")[0] * F.col("m")[1] * F.col("m")[2]).alias("edges")))
 
 
 def core_numbers(edges: DataFrame) -> DataFrame:
