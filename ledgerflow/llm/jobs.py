@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ..session import scratch_path
 from ..sources import read_table
-from . import decontaminate, langid, secrets, sharding, token_store, topk, warc
+from . import decontaminate, langid, ngram_join, pieces, secrets, sharding, token_store, topk, warc
 
 
 def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -53,3 +53,17 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Predicted language of every document."""
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text", "lang")
     return langid.identify_languages(docs).select("doc_id", "held_out", "lang_pred", "score")
+
+
+def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of documents that share 85 % of their four-word shingles."""
+    return ngram_join.link_near_duplicates(read_table(spark, tables_dir, "documents"), n=4, percent=85)
+
+
+def document_pieces(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Vocabulary pieces of every document, and whether they decode to the same text."""
+    model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    found = pieces.decode_documents(pieces.encode_documents(docs, model), model)
+    return found.select("doc_id", F.size("token_ids").alias("n_tokens"),
+                        (F.col("decoded") == F.coalesce("text", F.lit(""))).alias("round_trip"), "token_ids")
