@@ -194,7 +194,6 @@ def link_near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80) -> Data
     active = prefixes.select("set_id").distinct()
     compared = cut_lineage(sets.join(active, "set_id").dropDuplicates(["set_id"]).select("set_id", "tokens"))
     nodes = active.select("set_id", F.col("set_id").alias("component"))
-    links = None
     close = 100 * F.least("n", "n_b") >= percent * F.greatest("n", "n_b")
     for ordering in (0, 1):
         chain = Window.partitionBy("token").orderBy("n", "set_id")
@@ -204,11 +203,9 @@ def link_near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80) -> Data
                  .where(F.col("b").isNotNull() & (F.col("component") != F.col("other")) & close)
                  .select(F.least("set_id", "b").alias("a"), F.greatest("set_id", "b").alias("b")).distinct())
         found = similar_pairs(pairs, compared, percent)
-        links = found if links is None else links.unionByName(found)
-        nodes = _components(active, links)
+        nodes = _merge(nodes, found)
     apart = [_open_pairs(prefixes.where(F.col("ordering") == o), nodes, close) for o in (0, 1)]
-    links = links.unionByName(similar_pairs(apart[0].intersect(apart[1]), compared, percent))
-    nodes = _components(active, links)
+    nodes = _merge(nodes, similar_pairs(apart[0].intersect(apart[1]), compared, percent))
     smallest = table.where("n > 0").groupBy("set_id").agg(F.min("doc_id").alias("first"))
     joined = smallest.join(nodes, "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
     named = joined.join(joined.groupBy("component").agg(F.min("first").alias("component_id")), "component")
@@ -217,10 +214,16 @@ def link_near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80) -> Data
             .select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")))
 
 
-def _components(active: DataFrame, links: DataFrame) -> DataFrame:
-    found = connected_components(links).withColumnRenamed("id", "set_id")
-    return cut_lineage(active.join(found, "set_id", "left")
-                       .select("set_id", F.coalesce("component", "set_id").alias("component")))
+def _merge(nodes: DataFrame, links: DataFrame) -> DataFrame:
+    """``nodes`` with the components that new ``links`` connect under one name."""
+    if links.isEmpty():
+        return nodes
+    name = lambda end: nodes.select(F.col("set_id").alias(end), F.col("component").alias(f"{end}_component"))
+    joined = (links.join(name("src"), "src").join(name("dst"), "dst")
+              .select(F.col("src_component").alias("src"), F.col("dst_component").alias("dst")).distinct())
+    found = connected_components(joined).select(F.col("id").alias("component"), F.col("component").alias("_new"))
+    return cut_lineage(nodes.join(found, "component", "left")
+                       .select("set_id", F.coalesce("_new", "component").alias("component")))
 
 
 def _open_pairs(prefixes: DataFrame, nodes: DataFrame, close) -> DataFrame:
