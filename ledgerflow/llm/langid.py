@@ -23,6 +23,8 @@ FEATURES = 32
 SEQUENCE = 40
 #: Words labelled at once; longer texts are labelled in stretches of this many words.
 WORDS_AT_ONCE = 300_000
+#: Characters of one document that training may use, about 20 sequences.
+STRETCH = 5000
 
 
 def words_of(text: str | None) -> list[str]:
@@ -74,13 +76,19 @@ def forward_backward(scores: np.ndarray, lengths: np.ndarray, transitions: np.nd
 class LanguageModel:
     """A trained labeller: languages, emission weights, transitions and lexicon."""
 
-    def __init__(self, samples: list[tuple[str, str]], sequences: int = 4000, epochs: int = 4, seed: int = 7):
-        """Train on ``(language, text)`` samples, cut into at most ``sequences`` word sequences."""
+    def __init__(self, samples: list[tuple[str, str]], sequences: int = 1000, epochs: int = 4, seed: int = 7):
+        """Train on ``(language, text)`` samples, cut into at most ``sequences`` word sequences per language."""
         self.langs = sorted({lang for lang, _ in samples})
         rng = np.random.default_rng(seed)
         cut = [(self.langs.index(lang), ws[i:i + SEQUENCE]) for lang, text in samples
                for ws in [words_of(text)] for i in range(0, len(ws), SEQUENCE)]
-        cut = [cut[i] for i in rng.permutation(len(cut))[:sequences]]
+        taken: Counter[int] = Counter()
+        mixed = [cut[i] for i in rng.permutation(len(cut))]
+        cut = []
+        for lang, ws in mixed:
+            if taken[lang] < sequences:
+                taken[lang] += 1
+                cut.append((lang, ws))
         seen = Counter(w for _, ws in cut for w in ws)
         self.lexicon = frozenset(w for w, n in seen.items() if n >= 5)
         self.weights = np.zeros((BUCKETS + 1, len(self.langs)))
@@ -157,16 +165,36 @@ def held_out() -> F.Column:
     return F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0, F.lit(False))
 
 
-def identify_languages(docs: DataFrame, sample_docs: int = 3000) -> DataFrame:
+def training_sample(docs: DataFrame, sample_docs: int) -> list[tuple[str, str]]:
+    """``(language, text)`` of about ``sample_docs`` documents of each language, or all it has.
+
+    Documents are chosen by hash, at a rate that follows from the size of their language. A
+    text gives one stretch of ``STRETCH`` characters, from a place that the hash names too.
+    """
+    labelled = docs.where(~held_out() & F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
+    sizes = {r["lang"]: r["count"] for r in labelled.groupBy("lang").count().collect()}
+    large = {lang: n for lang, n in sizes.items() if n > sample_docs}
+    chance = F.pmod(F.xxhash64("doc_id", "text"), F.lit(1 << 30)) / (1 << 30)
+    rate = F.lit(1.0)
+    if large:
+        rates = F.create_map(*[F.lit(x) for lang, n in large.items() for x in (lang, sample_docs / n)])
+        rate = F.coalesce(F.element_at(rates, F.col("lang")), rate)
+    spare = F.greatest(F.length("text") - STRETCH, F.lit(0)) + 1
+    start = F.pmod(F.xxhash64("text", "doc_id"), spare).cast("int") + 1
+    rows = labelled.where(chance < rate).select("lang", F.substr("text", start, F.lit(STRETCH)).alias("text"))
+    return sorted((r["lang"], r["text"]) for r in rows.collect())
+
+
+def identify_languages(docs: DataFrame, sample_docs: int = 600) -> DataFrame:
     """``docs`` with ``held_out, lang_pred, score``; columns of those names are replaced.
 
-    Trains on up to ``sample_docs`` labelled documents, chosen by hash, outside the held-out
-    fifth, then labels every whole text from its words alone. Texts without letters, and all
-    texts when nothing is labelled, get ``und`` with score 0.
+    Trains outside the held-out fifth, on about ``sample_docs`` labelled documents of each
+    language, so a rare language is learned however large the table is. One document gives at
+    most ``STRETCH`` characters and one language at most 1000 sequences of 40 words. Then every
+    whole text is labelled from its words alone. Texts without letters, and all texts when
+    nothing is labelled, get ``und`` with score 0.
     """
-    labelled = (docs.where(~held_out() & F.col("lang").isNotNull() & F.col("text").isNotNull())
-                .select("lang", "text").orderBy(F.xxhash64("text", "lang")).limit(sample_docs))
-    samples = [(r["lang"], r["text"]) for r in labelled.collect()]
+    samples = training_sample(docs, sample_docs)
     base = docs.drop("held_out", "lang_pred", "score").withColumn("held_out", held_out())
     if not any(words_of(t) for _, t in samples):
         return base.withColumn("lang_pred", F.lit("und")).withColumn("score", F.lit(0.0))
