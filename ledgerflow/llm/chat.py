@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 ESCAPES = [("\\", "\\s"), ("<", "\\l"), ("#", "\\h"), (":", "\\c")]
+BLOCK = 1024
 HEAD, COLON, NEXT, END = "### ", ": ", "<next>", "</turn>\n"
 
 
@@ -77,15 +78,30 @@ def parse_chats(formatted: Column) -> Column:
     return F.flatten(F.transform(blocks, turns))
 
 
+def masked_texts(formatted: Column, spans: Column) -> Column:
+    """The original texts under ``spans`` of a formatted conversation.
+
+    The string is first cut into blocks, so a span far from the start costs no more than others.
+    """
+    def text(blocks: Column, span: Column) -> Column:
+        first = F.floor(span["start"] / BLOCK).cast("int")
+        count = F.floor(span["end"] / BLOCK).cast("int") - first + 1
+        return unescape(F.substr(F.array_join(F.slice(blocks, first + 1, count), ""),
+                                 (span["start"] - first * BLOCK + 1).cast("int"), (span["end"] - span["start"]).cast("int")))
+
+    # The outer array holds one element: it keeps the blocks from being cut again for every span.
+    blocks = F.array(F.regexp_extract_all(formatted, F.lit(f"(?s).{{1,{BLOCK}}}"), F.lit(0)))
+    return F.flatten(F.transform(blocks, lambda b: F.transform(spans, lambda s: text(b, s))))
+
+
 def chat_digests(turns: DataFrame) -> DataFrame:
     """Format all conversations and summarise what reads back from the formatted text.
 
     Per conversation: turn count, digest of role and text of every turn, length and digest
-    of the text a model is trained on (each assistant text once), and formatted length.
+    of the text a model is trained on (what stands under ``loss_spans``), and formatted length.
     """
     parsed = format_chats(turns).withColumn("turns", parse_chats(F.col("formatted")))
-    learned = F.array_join(F.transform(
-        F.filter("turns", lambda t: t["role"] == "assistant"), lambda t: t["text"]), "")
+    learned = F.array_join(masked_texts(F.col("formatted"), F.col("loss_spans")), "")
     return (parsed.withColumn("loss", learned)
             .select("conv_id", F.size("turns").cast("long").alias("n_turns"),
                     F.sha2(F.array_join(F.transform("turns", lambda t: F.concat(
