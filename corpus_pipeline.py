@@ -18,8 +18,9 @@ from ledgerflow.sources import read_table
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without any recognisable language."""
-    return langid.identify_languages(docs).where("lang_pred != 'und'").select(*docs.columns)
+    """Drop documents without any recognisable language; a missing ``lang`` becomes the predicted one."""
+    return (langid.identify_languages(docs).where("lang_pred != 'und'")
+            .withColumn("lang", F.coalesce("lang", "lang_pred")).select(*docs.columns))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
