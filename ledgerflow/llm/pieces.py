@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +25,7 @@ SPACE = "▁"
 LITERAL = "\ud800"
 WORD = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
 CHUNK = 1 << 16
+RUN = 16
 NEVER = -1e18
 
 
@@ -129,23 +131,25 @@ def combine(first: np.ndarray, second: np.ndarray) -> np.ndarray:
     return np.maximum((first[:, :, None] + second[None, :, :]).max(1), NEVER)
 
 
-def boundary_states(matrices: list[np.ndarray]) -> list[int]:
-    """The boundary state before each chunk, and after the last, on the best path from 0 to 0."""
-    ahead = [np.where(np.arange(len(matrices[0])) == 0, 0.0, NEVER)]
+def boundary_states(matrices: list[np.ndarray], first: int = 0, last: int = 0) -> list[int]:
+    """The boundary state before each chunk, and after the last, on the best path from ``first`` to ``last``."""
+    ahead = [np.where(np.arange(len(matrices[0])) == last, 0.0, NEVER)]
     for m in reversed(matrices):
         ahead.append((m + ahead[-1][None, :]).max(1))
     ahead.reverse()
-    states = [0]
+    states = [first]
     for m, rest in zip(matrices, ahead[1:]):
         states.append(int((m[states[-1]] + rest).argmax()))
     return states
 
 
-def encode_documents(docs: DataFrame, model_file: str, giant: int = 1_000_000, chunk: int = CHUNK) -> DataFrame:
+def encode_documents(docs: DataFrame, model_file: str, giant: int = 1_000_000, chunk: int = CHUNK,
+                     run: int = RUN) -> DataFrame:
     """``docs`` with ``token_ids``, the pieces of the whole ``text``; ``decode_documents`` inverts it.
 
     Null and empty texts have no ids. A ``token_ids`` column of ``docs`` is replaced. Texts over
-    ``giant`` characters are encoded in chunks of ``chunk`` characters by many tasks.
+    ``giant`` characters are encoded in chunks of ``chunk`` characters by many tasks;
+    ``run`` neighbouring chunks are combined before the boundary states are sought.
     """
     base = docs.drop("token_ids")
     names = ", ".join(f"`{c}` {t}" for c, t in base.dtypes)
@@ -163,10 +167,10 @@ def encode_documents(docs: DataFrame, model_file: str, giant: int = 1_000_000, c
     short = base.where(~long).mapInArrow(whole, f"{names}, token_ids array<int>")
     if base.where(long).isEmpty():
         return short
-    return short.unionByName(_encode_giants(base.where(long), model_file, chunk))
+    return short.unionByName(_encode_giants(base.where(long), model_file, chunk, run))
 
 
-def _encode_giants(docs: DataFrame, model_file: str, chunk: int) -> DataFrame:
+def _encode_giants(docs: DataFrame, model_file: str, chunk: int, run: int) -> DataFrame:
     spark = docs.sparkSession
     path = scratch_path(spark, "giants")
     docs.withColumn("_row", F.monotonically_increasing_id()).write.parquet(f"{path}/rows")
@@ -194,9 +198,23 @@ def _encode_giants(docs: DataFrame, model_file: str, chunk: int) -> DataFrame:
                      for d, s in zip(batch["data"], batch["size"])]
             yield pa.RecordBatch.from_arrays([batch["_row"], batch["n"], pa.array(found, pa.binary())], names=["_row", "n", "m"])
 
-    def scan(table: pa.Table) -> pa.Table:
+    def matrices(table: pa.Table) -> list[np.ndarray]:
+        return [np.frombuffer(m, float).reshape(reach, reach) for m in table["m"].to_pylist()]
+
+    def product(table: pa.Table) -> pa.Table:
+        table = table.sort_by("n")
+        return pa.table({"_row": table["_row"][:1], "run": table["run"][:1],
+                         "m": pa.array([reduce(combine, matrices(table)).tobytes()], pa.binary())})
+
+    def between_runs(table: pa.Table) -> pa.Table:
+        table = table.sort_by("run")
+        states = boundary_states(matrices(table))
+        return pa.table({"_row": table["_row"], "run": table["run"], "first": pa.array(states[:-1], pa.int32()),
+                         "last": pa.array(states[1:], pa.int32())})
+
+    def inside_run(table: pa.Table) -> pa.Table:
         table = table.sort_by("n")
-        states = boundary_states([np.frombuffer(m, float).reshape(reach, reach) for m in table["m"].to_pylist()])
+        states = boundary_states(matrices(table), table["first"][0].as_py(), table["last"][0].as_py())
         return pa.table({"_row": table["_row"], "n": table["n"], "first": pa.array(states[:-1], pa.int32()),
                          "last": pa.array(states[1:], pa.int32())})
 
@@ -208,8 +226,13 @@ def _encode_giants(docs: DataFrame, model_file: str, chunk: int) -> DataFrame:
             yield pa.RecordBatch.from_arrays([batch["_row"], batch["n"], pa.array(found, pa.list_(pa.int32()))],
                                              names=["_row", "n", "ids"])
 
-    states = (chunks.mapInArrow(score, "_row long, n int, m binary").groupBy("_row")
-              .applyInArrow(scan, "_row long, n int, first int, last int"))
+    (chunks.mapInArrow(score, "_row long, n int, m binary")
+     .withColumn("run", F.floor(F.col("n") / run).cast("int")).write.parquet(f"{path}/matrices"))
+    scored = spark.read.parquet(f"{path}/matrices")
+    runs = (scored.groupBy("_row", "run").applyInArrow(product, "_row long, run int, m binary")
+            .groupBy("_row").applyInArrow(between_runs, "_row long, run int, first int, last int"))
+    states = (scored.join(runs, ["_row", "run"]).groupBy("_row", "run")
+              .applyInArrow(inside_run, "_row long, n int, first int, last int"))
     ids = (chunks.join(states, ["_row", "n"]).mapInArrow(trace, "_row long, n int, ids array<int>")
            .groupBy("_row").agg(F.flatten(F.sort_array(F.collect_list(F.struct("n", "ids")))["ids"]).alias("token_ids")))
     return rows.join(ids, "_row").drop("_row")
