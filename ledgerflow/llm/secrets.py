@@ -43,27 +43,37 @@ def matches(text: Column, pattern: str, kind: int, keep=None, group: int = 0) ->
         F.array().cast(SPAN))
 
 
-def train_pair_weights(docs: DataFrame, sample_docs: int = 2000) -> list[float] | None:
-    """Log-likelihood ratios per character pair, random strings against ordinary words.
+def one_case(token: Column) -> Column:
+    """Tokens in capitals as small letters, which the models know far better."""
+    return F.when(token.rlike("[a-z]"), token).otherwise(F.lower(token))
+
+
+def train_models(docs: DataFrame, sample_docs: int = 2000) -> tuple[list[float], float] | None:
+    """Log-likelihood ratios per character pair, random strings against ordinary words, and a threshold.
 
     The labelled samples come from up to ``sample_docs`` documents with pattern matches and as
     many of any kind, chosen by hash: values that a pattern names are random strings, words
-    outside all matches are ordinary. Without any random string there is no model.
+    outside all matches are ordinary. A fifth of these documents is held out to set the
+    threshold. Without any random string there is no model.
     """
     text = F.coalesce("text", F.lit(""))
     named = F.lit(False)
     for _, pattern in PATTERNS:
         named = named | text.rlike(pattern)
     picked = docs.select(text.alias("text")).withColumn("h", F.xxhash64("text"))
-    secret = picked.where(named).orderBy("h").limit(sample_docs).select(F.explode(F.concat(
+    aside = (F.pmod(F.xxhash64("h"), F.lit(5)) == 0).alias("aside")
+    secret = picked.where(named).orderBy("h").limit(sample_docs).select(aside, F.explode(F.concat(
         F.regexp_extract_all("text", F.lit(KEYWORD), F.lit(2)),
         *[F.regexp_extract_all("text", F.lit(p), F.lit(0)) for _, p in PATTERNS[1:]])).alias("s"), F.lit(1).alias("y"))
     plain = F.col("text")
     for _, pattern in PATTERNS:
         plain = F.regexp_replace(plain, pattern, " ")
-    word = picked.orderBy("h").limit(sample_docs).select(
-        F.explode(F.regexp_extract_all(plain, F.lit("[A-Za-z0-9+/_-]{4,}"), F.lit(0))).alias("s"), F.lit(0).alias("y"))
-    pairs = (secret.where(F.length("s") >= 16).unionByName(word)
+    plain = F.regexp_replace(plain, TOKEN, " ")  # unnamed long tokens may be either kind
+    ordinary = picked.orderBy("h").limit(sample_docs).select(aside, plain.alias("plain"), F.lit(0).alias("y"))
+    words = lambda pattern: F.explode(F.regexp_extract_all("plain", F.lit(pattern), F.lit(0))).alias("s")
+    secret = secret.where(F.length("s") >= 16)
+    pairs = (secret.unionByName(ordinary.select("aside", words("[A-Za-z0-9+/_-]{4,}"), "y")).where("not aside")
+             .select("y", one_case(F.col("s")).alias("s"))
              .select("y", F.explode(F.transform(F.sequence(F.lit(1), F.length("s") - 1),
                                                 lambda i: F.substr("s", i, F.lit(2)))).alias("pair"))
              .groupBy("y", "pair").count().collect())
@@ -76,16 +86,27 @@ def train_pair_weights(docs: DataFrame, sample_docs: int = 2000) -> list[float]
     if sum(counts[1]) == n * n:
         return None
     rows = [[sum(c[i * n:(i + 1) * n]) for i in range(n)] for c in counts]
-    return [math.log(counts[1][i] / rows[1][i // n]) - math.log(counts[0][i] / rows[0][i // n]) for i in range(n * n)]
-
-
-def looks_random(token: Column, weights: list[float], least: float = 1.0) -> Column:
-    """True where the mean log-likelihood ratio per character pair is at least ``least``."""
+    weights = [math.log(counts[1][i] / rows[1][i // n]) - math.log(counts[0][i] / rows[0][i // n]) for i in range(n * n)]
+    # Words in a row, joined as in a long identifier, are the ordinary tokens to tell apart.
+    joined = (ordinary.select("aside", words("(?:[A-Za-z0-9+/_-]+ +){3}[A-Za-z0-9+/_-]+"), "y")
+              .withColumn("s", F.regexp_replace("s", " +", "_")).where(F.length("s") >= 20))
+    known = (secret.where(F.col("s").rlike("^[A-Za-z0-9+/_-]+$")).unionByName(joined).where("aside")
+             .withColumn("r", randomness(F.col("s"), weights)).groupBy("y")
+             .agg(F.percentile_approx("r", [0.01, 0.999]).alias("r")).collect())
+    ends = {r["y"]: r["r"] for r in known}
+    if len(ends) < 2:
+        return weights, 1.0
+    # Nearer to the ordinary tokens: random strings that no pattern names score lower than the held-out ones.
+    return weights, max(ends[0][1], (2 * ends[0][1] + ends[1][0]) / 3)
+
+
+def randomness(token: Column, weights: list[float]) -> Column:
+    """Mean log-likelihood ratio per character pair; high for random strings."""
     table = F.split(F.lit(" ".join(f"{w:.4f}" for w in weights)), " ").cast("array<double>")
-    place = lambda i: F.instr(F.lit(ALPHABET), F.substr(token, i, F.lit(1))) - 1
-    total = F.aggregate(F.sequence(F.lit(1), F.length(token) - 1), F.lit(0.0),
-                        lambda acc, i: acc + F.get(table, place(i) * len(ALPHABET) + place(i + 1)))
-    return token.rlike("[0-9]") & (total >= least * (F.length(token) - 1))
+    place = lambda t, i: F.instr(F.lit(ALPHABET), F.substr(t, i, F.lit(1))) - 1
+    ratio = lambda t: F.aggregate(F.sequence(F.lit(1), F.length(t) - 1), F.lit(0.0), lambda acc, i: acc + F.get(
+        table, place(t, i) * len(ALPHABET) + place(t, i + 1))) / (F.length(t) - 1)
+    return F.transform(F.array(one_case(token)), ratio)[0]
 
 
 def find_secrets(docs: DataFrame, sample_docs: int = 2000) -> DataFrame:
@@ -94,14 +115,15 @@ def find_secrets(docs: DataFrame, sample_docs: int = 2000) -> DataFrame:
     Spans are ``start, kind, end`` in code points, sorted; kinds 0 to 2 are the patterns and 3
     is a random-looking token that overlaps no pattern match. Null texts are empty.
     """
-    weights = train_pair_weights(docs, sample_docs)
+    models = train_models(docs, sample_docs)
     text = F.coalesce("text", F.lit(""))
     base = F.concat(matches(text, KEYWORD, 0, lambda v: F.length(v) >= 6, 2),
                     *[matches(text, p, i + 1) for i, (_, p) in enumerate(PATTERNS[1:])])
     out = docs.withColumn("base_spans", F.array_sort(base))
-    if weights is None:
+    if models is None:
         return out.withColumn("all_spans", F.col("base_spans"))
-    extra = F.filter(matches(text, TOKEN, 3, lambda v: looks_random(v, weights)), lambda s: ~F.exists(
+    weights, least = models
+    extra = F.filter(matches(text, TOKEN, 3, lambda v: randomness(v, weights) >= least), lambda s: ~F.exists(
         "base_spans", lambda b: (b["start"] < s["end"]) & (s["start"] < b["end"])))
     return out.withColumn("all_spans", F.array_sort(F.concat("base_spans", extra)))
 
