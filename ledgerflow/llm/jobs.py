@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ..session import scratch_path
 from ..sources import read_table
-from . import decontaminate, langid, ngram_join, pieces, secrets, sharding, token_store, topk, warc
+from . import decontaminate, langid, ngram_join, phrases, pieces, secrets, sharding, token_store, topk, warc
 
 
 def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -67,3 +67,8 @@ def document_pieces(spark: SparkSession, tables_dir: str) -> DataFrame:
     found = pieces.decode_documents(pieces.encode_documents(docs, model), model)
     return found.select("doc_id", F.size("token_ids").alias("n_tokens"),
                         (F.col("decoded") == F.coalesce("text", F.lit(""))).alias("round_trip"), "token_ids")
+
+
+def strong_phrases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 2000 phrases per language whose words stand together most."""
+    return phrases.mine_phrases(read_table(spark, tables_dir, "documents"), threshold=10, most=2000)
