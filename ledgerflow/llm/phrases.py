@@ -2,8 +2,9 @@
 
 N-grams are counted in two passes over hash partitions. The first pass merges Misra-Gries
 summaries: with more counters than a partition's mass divided by the threshold, every n-gram that
-reaches the threshold keeps a counter. The second pass counts exactly those. No task holds all
-n-grams of its partition, and the number of partitions grows with the text.
+reaches the threshold keeps a counter. The second pass counts exactly those. Between the passes a
+partition's n-grams stay packed in a few bytes each, and the number of partitions grows with the
+text, so memory stays level.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ import zstandard
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..session import cut_lineage, scratch_path
+from ..session import cut_lineage
 
 #: Bytes of text counted at once. So few cannot hold more than 2**21 different words.
 BLOCK_BYTES = 8_000_000
@@ -70,8 +71,8 @@ def pack(words: list[bytes], grams: np.ndarray, counts: np.ndarray) -> bytes:
     return zstandard.compress(len(counts).to_bytes(8, "little") + table + b" ".join(words), 3)
 
 
-def unpack(data: bytes, lang: str) -> tuple[list[bytes], np.ndarray, np.ndarray, np.ndarray]:
-    """Words, word numbers of each n-gram, counts and keys."""
+def unpack(data: bytes) -> tuple[list[bytes], np.ndarray, np.ndarray]:
+    """Words, word numbers of each n-gram and counts."""
     data = zstandard.decompress(data)
     size = int.from_bytes(data[:8], "little")
     end = 8 + size * 4 * (MAX_WORDS + 1)
@@ -79,8 +80,7 @@ def unpack(data: bytes, lang: str) -> tuple[list[bytes], np.ndarray, np.ndarray,
     planes = table.copy("C").view(np.uint32)[:, :, 0]
     planes[0] = np.cumsum(planes[0], dtype=np.uint32)
     words = data[end:].split(b" ")
-    grams = planes[:-1].astype(np.int64)
-    return words, grams, planes[-1].astype(np.int64), gram_keys(word_hashes(words, lang), grams)
+    return words, planes[:-1].astype(np.int64), planes[-1].astype(np.int64)
 
 
 def word_hashes(words: list[bytes], lang: str) -> np.ndarray:
@@ -179,58 +179,58 @@ class Summary:
         return keys
 
 
-def _survivors(capacity: int, threshold: int):
-    """First pass: the keys of each partition that may reach ``threshold``."""
+def exact_counts(rows: list[tuple[str, bytes, np.ndarray]], keys: np.ndarray, threshold: int) -> Iterator[pa.RecordBatch]:
+    """Second pass: exact counts of the n-grams under ``keys``, where they reach ``threshold``."""
+    totals = np.zeros(len(keys), np.int64)
+    grams = np.zeros((MAX_WORDS + 1, len(keys)), np.int32)
+    langs, numbers = Numbers(), Numbers({b"\n": 0})
+    for lang, packed, hashes in rows:
+        words, local, counts = unpack(packed)
+        found = gram_keys(hashes, local)
+        at = np.minimum(np.searchsorted(keys, found), len(keys) - 1)
+        hit = np.flatnonzero(keys[at] == found)
+        at, local = at[hit], local[:, hit]
+        totals[at] += counts[hit]
+        new = grams[0, at] == 0
+        at, local = at[new], local[:, new]
+        used, place = np.unique(local.ravel(), return_inverse=True)
+        own = np.fromiter((numbers[words[i]] for i in used.tolist()), np.int32, len(used))
+        grams[:-1, at] = own[place].reshape(MAX_WORDS, -1)
+        grams[-1, at] = langs[lang]
+    often = np.flatnonzero(totals >= threshold)
+    names, tags = list(numbers), list(langs)
+    for start in range(0, len(often), 50_000):
+        some = often[start:start + 50_000]
+        phrases = [b" ".join([names[i] for i in g if i]) for g in grams[:-1, some].T.tolist()]
+        yield pa.RecordBatch.from_arrays(
+            [pa.array([tags[i] for i in grams[-1, some].tolist()], pa.string()), pa.array(phrases, pa.binary()).cast(pa.string()),
+             pa.array((grams[:-1, some] > 0).sum(axis=0), pa.int32()), pa.array(totals[some], pa.int64())],
+            names=["lang", "phrase", "size", "times"])
+
+
+def _frequent(threshold: int):
+    """Both passes over a hash partition, whose packed rows stay in memory between them."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found: dict[int, Summary] = {}
+        waiting: list[tuple[str, bytes]] = []
+        rows: list[tuple[str, bytes, np.ndarray]] = []
+        words: dict[str, int] = {}
+        mass = 0
         for batch in batches:
-            for part, lang, grams in zip(batch["part"].to_pylist(), batch["lang"].to_pylist(), batch["grams"]):
-                _, _, counts, keys = unpack(grams.as_py(), lang)
-                found.setdefault(part, Summary(capacity)).add(keys, np.minimum(counts, threshold))
-        for part, summary in found.items():
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([part], pa.int32()), pa.array([summary.merge().tobytes()], pa.binary())], names=["part", "keys"])
-    return run
-
-
-def _exact(threshold: int):
-    """Second pass: exact counts of the keys that survived. Their row comes first in its partition."""
-    def finish(keys, totals, grams, langs, words) -> Iterator[pa.RecordBatch]:
-        often = np.flatnonzero(totals >= threshold)
-        names, tags = list(words), list(langs)
-        for at in range(0, len(often), 50_000):
-            some = often[at:at + 50_000]
-            phrases = [b" ".join([names[i] for i in g if i]) for g in grams[:-1, some].T.tolist()]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([tags[i] for i in grams[-1, some].tolist()], pa.string()), pa.array(phrases, pa.binary()).cast(pa.string()),
-                 pa.array((grams[:-1, some] > 0).sum(axis=0), pa.int32()), pa.array(totals[some], pa.int64())],
-                names=["lang", "phrase", "size", "times"])
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        state = None
-        for batch in batches:
-            for kept, lang, packed in zip(batch["keys"], batch["lang"].to_pylist(), batch["grams"]):
-                if kept.is_valid:
-                    if state:
-                        yield from finish(*state)
-                    keys = np.frombuffer(kept.as_py(), np.uint64)
-                    state = (keys, np.zeros(len(keys), np.int64), np.zeros((MAX_WORDS + 1, len(keys)), np.int32),
-                             Numbers(), Numbers({b"\n": 0}))
-                    continue
-                keys, totals, grams, langs, numbers = state
-                words, local, counts, found = unpack(packed.as_py(), lang)
-                at = np.minimum(np.searchsorted(keys, found), max(len(keys) - 1, 0))
-                hit = np.flatnonzero(keys[at] == found) if len(keys) else np.empty(0, np.int64)
-                at, local = at[hit], local[:, hit]
-                totals[at] += counts[hit]
-                new = grams[0, at] == 0
-                at, local = at[new], local[:, new]
-                used, place = np.unique(local.ravel(), return_inverse=True)
-                global_ = np.fromiter((numbers[words[i]] for i in used.tolist()), np.int32, len(used))
-                grams[:-1, at] = global_[place].reshape(MAX_WORDS, -1)
-                grams[-1, at] = langs[lang]
-        if state:
-            yield from finish(*state)
+            for lang, n, m, grams in zip(*(batch[c].to_pylist() for c in ("lang", "words", "mass", "grams"))):
+                waiting.append((lang, grams))
+                words[lang] = words.get(lang, 0) + n
+                mass += m
+        summary = Summary(mass // threshold + 1)
+        for lang, packed in waiting:
+            names, grams, counts = unpack(packed)
+            hashes = word_hashes(names, lang)
+            summary.add(gram_keys(hashes, grams), np.minimum(counts, threshold))
+            rows.append((lang, packed, hashes))
+        if rows:
+            yield from exact_counts(rows, summary.merge(), threshold)
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(list(words), pa.string()), pa.nulls(len(words), pa.string()), pa.array([0] * len(words), pa.int32()),
+             pa.array(list(words.values()), pa.int64())], names=["lang", "phrase", "size", "times"])
     return run
 
 
@@ -243,16 +243,9 @@ def frequent_phrases(docs: DataFrame, threshold: int = 10) -> tuple[DataFrame, D
     docs = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), "text")
     text_bytes = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     parts = max(int(spark.conf.get("spark.sql.shuffle.partitions")), text_bytes // PARTITION_BYTES + 1)
-    path = scratch_path(spark, "phrases")
-    docs.mapInArrow(_deal(parts, threshold), PARTS).write.option("compression", "none").parquet(path)
-    dealt = spark.read.parquet(path)
-    heaviest = dealt.groupBy("part").agg(F.sum("mass").alias("mass")).agg(F.max("mass")).first()[0] or 0
-    kept = cut_lineage(dealt.select("part", "lang", "grams").repartitionById(parts, "part")
-                       .mapInArrow(_survivors(heaviest // threshold + 1, threshold), "part int, keys binary"))
-    both = dealt.select("part", "lang", "grams").unionByName(kept, allowMissingColumns=True)
-    counted = (both.repartitionById(parts, "part").sortWithinPartitions("part", F.col("keys").isNull())
-               .mapInArrow(_exact(threshold), "lang string, phrase string, size int, times long"))
-    return cut_lineage(counted), dealt.groupBy("lang").agg(F.sum("words").alias("n"))
+    counted = cut_lineage(docs.mapInArrow(_deal(parts, threshold), PARTS).repartitionById(parts, "part")
+                          .mapInArrow(_frequent(threshold), "lang string, phrase string, size int, times long"))
+    return counted.where("size > 0"), counted.where("size = 0").groupBy("lang").agg(F.sum("times").alias("n"))
 
 
 def mine_phrases(docs: DataFrame, threshold: int = 10, most: int = 2000) -> DataFrame:

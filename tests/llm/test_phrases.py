@@ -63,8 +63,7 @@ def test_blocks_cut_no_phrase(monkeypatch):
     batch = pa.RecordBatch.from_pydict({"lang": ["x"] * len(texts), "text": texts})
     total = Counter()
     for out in phrases._deal(3, 10)(iter([batch])):
-        words, grams, counts, keys = phrases.unpack(out["grams"][0].as_py(), "x")
-        assert len(set(keys.tolist())) == len(keys)
+        words, grams, counts = phrases.unpack(out["grams"][0].as_py())
         for g, n in zip(grams.T.tolist(), counts.tolist()):
             total[" ".join(words[i].decode() for i in g if i)] += n
     assert total == sum((gram_counts(t) for t in texts), Counter())
