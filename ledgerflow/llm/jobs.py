@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ..session import scratch_path
 from ..sources import read_table
-from . import decontaminate, langid, ngram_join, phrases, pieces, secrets, sharding, token_store, topk, warc
+from . import decontaminate, langid, minhash, ngram_join, phrases, pieces, secrets, sharding, token_store, topk, warc
 
 
 def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -72,3 +72,8 @@ def document_pieces(spark: SparkSession, tables_dir: str) -> DataFrame:
 def strong_phrases(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 2000 phrases per language whose words stand together most."""
     return phrases.mine_phrases(read_table(spark, tables_dir, "documents"), threshold=10, most=2000)
+
+
+def near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of documents that share 80 % of their two-word shingles, and the one to keep of each."""
+    return minhash.group_near_duplicates(read_table(spark, tables_dir, "documents"), n=2, percent=80)
