@@ -23,7 +23,7 @@ from ..session import cut_lineage, scratch_path
 BANDS, ROWS = 45, 5
 SLICE_CHARS = 2_000_000
 #: Sets compared with each other at once; larger buckets are split into pairs of blocks.
-BLOCK = 512
+BLOCK = 1024
 
 
 class Numbers(dict):

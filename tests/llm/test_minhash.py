@@ -49,13 +49,13 @@ def test_large_group_of_borderline_copies(spark):
     r = random.Random(5)
     base = [f"w{i}" for i in range(60)]
     rows = []
-    for i in range(1300):
+    for i in range(1500):
         words = list(base)
         for k in r.sample(range(60), r.choice([1, 2, 3, 4, 5])):
             words[k] = f"x{r.randrange(400)}"
         rows.append((i, " ".join(words)))
     expected = groups_by_all_pairs(rows, 2, 80)
-    assert 1 < sum(kept for _, _, kept in expected.values()) < 1300
+    assert 1 < sum(kept for _, _, kept in expected.values()) < 1500
     assert grouped(spark.createDataFrame(rows, "doc_id long, text string"), 2, 80) == expected
 
 
