@@ -203,7 +203,7 @@ def group_near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80) -> Dat
     docs.mapInArrow(_sign(n), "doc_id long, set_id long, n long, buckets array<long>").write.parquet(path)
     signed = spark.read.parquet(path)
     full = signed.where("n > 0 and doc_id is not null")
-    firsts = full.groupBy("set_id").agg(F.min("doc_id").alias("first"))
+    firsts = full.groupBy("set_id").agg(F.min("doc_id").alias("first"), F.min("n").alias("n"))
     entries = full.dropDuplicates(["set_id"]).select("set_id", F.explode("buckets").alias("bucket"))
     leads = (entries.groupBy("bucket").agg(F.min("set_id").alias("lead"), F.max("set_id").alias("last"))
              .where("lead < last").select("bucket", "lead"))
@@ -211,7 +211,10 @@ def group_near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80) -> Dat
     chosen = met.select("set_id").distinct().join(firsts, "set_id").select(F.col("first").alias("doc_id")).distinct()
     tokens = cut_lineage(docs.join(chosen, "doc_id").mapInArrow(_tokens(n), "set_id long, tokens binary")
                          .dropDuplicates(["set_id"]))
+    sizes = firsts.select(F.col("set_id").alias("lead"), F.col("n").alias("lead_n"))
     links = (met.where("set_id != lead").select("set_id", "lead").distinct()
+             .join(firsts, "set_id").join(sizes, "lead")
+             .where(100 * F.least("n", "lead_n") >= percent * F.greatest("n", "lead_n")).select("set_id", "lead")
              .join(tokens.withColumnRenamed("tokens", "a"), "set_id")
              .join(tokens.select(F.col("set_id").alias("lead"), F.col("tokens").alias("b")), "lead")
              .mapInArrow(_similar(percent), "set_id long, lead long"))
