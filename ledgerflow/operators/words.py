@@ -55,24 +55,42 @@ def tumbling_word_counts(words_df: DataFrame, length: str = "1 hour") -> DataFra
                     "word", "count"))
 
 
-def sliding_word_counts(words_df: DataFrame, length_s: int = 600, slide_s: int = 2) -> DataFrame:
-    """Counts per word over windows ``[end - length, end)`` for every end on the slide grid.
+def word_panes(words_df: DataFrame, slide_s: int = 2) -> DataFrame:
+    """``pane, word, c``: counts per word in intervals of ``slide_s`` seconds; ``pane`` is the start in microseconds."""
+    slide = slide_s * 1_000_000
+    return words_df.groupBy((F.floor(F.unix_micros("ts") / slide) * slide).alias("pane"), "word") \
+        .agg(F.count("*").alias("c"))
 
-    Only windows where the word occurs (positive counts) are emitted.
+
+def pane_windows(panes: DataFrame, length_s: int = 600, slide_s: int = 2, after: int | None = None,
+                 up_to: int | None = None) -> DataFrame:
+    """Counts per word over windows ``[end - length, end)`` that cover ``panes``, ending every slide.
+
+    ``after`` and ``up_to`` keep only windows that end after one and not after the other moment, in
+    microseconds.
     """
     if length_s % slide_s:
         raise ValueError("window length must be a multiple of the slide")
-    slide = slide_s * 1_000_000
-    n = length_s // slide_s
-    panes = words_df.groupBy((F.floor(F.unix_micros("ts") / slide) * slide).alias("pane"), "word") \
-        .agg(F.count("*").alias("c"))
+    slide, length = slide_s * 1_000_000, length_s * 1_000_000
     ends = panes.select("word", "c", F.explode(
-        F.sequence(F.col("pane") + slide, F.col("pane") + n * slide, F.lit(slide))).alias("end"))
+        F.sequence(F.col("pane") + slide, F.col("pane") + length, F.lit(slide))).alias("end"))
+    if after is not None:
+        ends = ends.where(F.col("end") > after)
+    if up_to is not None:
+        ends = ends.where(F.col("end") <= up_to)
     return (ends.groupBy("end", "word").agg(F.sum("c").alias("count"))
-            .select(F.timestamp_micros(F.col("end") - n * slide).alias("window_start"),
+            .select(F.timestamp_micros(F.col("end") - length).alias("window_start"),
                     F.timestamp_micros("end").alias("window_end"), "word", "count"))
 
 
+def sliding_word_counts(words_df: DataFrame, length_s: int = 600, slide_s: int = 2) -> DataFrame:
+    """Counts per word over windows ``[end - length, end)`` for every end on the slide grid.
+
+    Only windows where the word occurs (positive counts) are emitted.
+    """
+    return pane_windows(word_panes(words_df, slide_s), length_s, slide_s)
+
+
 def top_words(counts: DataFrame, k: int = 10, group: tuple[str, ...] = ("window_start",)) -> DataFrame:
     """The ``k`` most frequent non-empty words per group (ties: word ascending)."""
     ranked = top_k_per_group(counts.where(F.col("word") != ""), list(group),

@@ -12,10 +12,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import scratch_path
-from ..sources import read_topics
+from ..sources import landed_lines, read_table, read_topics
 from ..sources.messages import MESSAGE_KEY
-from ..operators.parse import numeric_readings
+from ..operators.parse import ingest_transfers, numeric_readings
+from ..streaming import growing, velocity, windows
 from ..streaming import jobs as J
+from ..streaming.store import BatchStore
+from .landing import DEFAULT_FOLDER
 
 
 def topic_stream(spark: SparkSession, tables_dir: str, table: str,
@@ -105,10 +108,47 @@ def moving_average_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(f"{root}/out")
 
 
+def edge_line_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The stored edge feed replayed as a stream."""
+    return (spark.readStream.schema(read_table(spark, tables_dir, "edge_lines").schema)
+            .option("pathGlobFilter", "edge_lines.parquet").parquet(tables_dir))
+
+
 def edge_log_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The cumulative edge log written by the edge-log stream."""
     root = scratch_path(spark, "edge-log")
-    lines = (spark.readStream.schema(spark.read.parquet(f"{tables_dir}/edge_lines.parquet").schema)
-             .option("pathGlobFilter", "edge_lines.parquet").parquet(tables_dir))
-    _run(J.edge_log_stream(lines, root, f"{root}/ck"))
+    _run(J.edge_log_stream(edge_line_stream(spark, tables_dir), root, f"{root}/ck"))
     return spark.read.parquet(f"{root}/log").drop("batch_id")
+
+
+def edge_log_with_start_list(spark: SparkSession, tables_dir: str,
+                             start: tuple[tuple[int, int, int], ...] = ((2, 1, 7), (2, 4, 2))) -> DataFrame:
+    """The edge list grown from ``start``, newest two seconds in front, with gapless positions."""
+    root = scratch_path(spark, "edge-list")
+    first = spark.createDataFrame([(n, *e) for n, e in enumerate(start)], "place long, src long, dst long, weight int")
+    _run(growing.edge_list_stream(edge_line_stream(spark, tables_dir), first, root, f"{root}/ck"))
+    return growing.edge_list(BatchStore(spark, root))
+
+
+def transfer_graph_from_history_stream(spark: SparkSession, tables_dir: str, folder: str = DEFAULT_FOLDER) -> DataFrame:
+    """Vertices of the graph that starts from a landing folder's files and grows with the topics."""
+    root = scratch_path(spark, "history-graph")
+    history = ingest_transfers(landed_lines(read_table(spark, tables_dir, "landed_files"), folder), amount_needed=False)
+    _run(growing.history_graph_stream(topic_stream(spark, tables_dir, "transfer_msgs"), history, root, f"{root}/ck"))
+    return growing.vertex_degrees(growing.graph_as_of(BatchStore(spark, root)))
+
+
+def payer_velocity_alerts(spark: SparkSession, tables_dir: str, factor: float = 3) -> DataFrame:
+    """Hours in which a payer sent over ``factor`` times its median hourly transfers."""
+    root = scratch_path(spark, "velocity")
+    _run(velocity.velocity_alert_stream(topic_stream(spark, tables_dir, "transfer_msgs"), f"{root}/alerts", f"{root}/ck", factor))
+    return velocity.current_alerts(spark.read.parquet(f"{root}/alerts"))
+
+
+def windowed_word_count_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every ten-minute window, ending every two seconds, of the streamed text messages."""
+    root = scratch_path(spark, "word-windows")
+    msgs = topic_stream(spark, tables_dir, "text_msgs").where("value is not null")
+    lines = J.transfer_stream_lines(msgs).select("ts", "value")
+    _run(windows.word_window_stream(lines, root, f"{root}/ck"))
+    return windows.all_word_windows(BatchStore(spark, root))
