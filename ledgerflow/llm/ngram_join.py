@@ -1,243 +1,151 @@
 """Near-duplicate join on word shingles with several global token orders.
 
-Two sets that are similar enough share a token in their prefixes under *any* global order, so
-candidates must do so under two different ones before they are verified. Both orders put rare
-shingles first: a document whose prefix consists of shingles found nowhere else needs no
-comparison at all. Equal sets are one node. Posting lists are first linked as chains, and
-only sets still in different components are then compared with each other, so a large group
-of near copies never expands into all its pairs.
+Two sets that are similar enough share a token in their prefixes under *any* global order. Sets
+become candidates when they do so under one order, and are compared in full only if they also do
+under the other. Both orders put rare shingles first, and a set whose prefix consists of shingles
+found nowhere else needs no comparison at all.
+
+Prefixes are chosen by the upper half of each shingle's hash. Shingles that share it count as one
+there, which can only add candidates.
 """
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
-import xxhash
-from pyspark.sql import DataFrame, Window
+import zstandard
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..operators.algorithms import connected_components
 from ..session import cut_lineage, scratch_path
+from .linking import link_groups, set_number, text_sets
 
-WORD = re.compile(rb"[^\x20\x09-\x0D]+")
 #: Shingles that one counting task holds in memory.
 SHINGLES_PER_TASK = 4_000_000
-MIX = 0x9E3779B97F4A7C15
 
 
-def mixed(x: np.ndarray, seed: int = 0) -> np.ndarray:
+def mixed(x: np.ndarray, seed: int) -> np.ndarray:
     """A one-to-one scrambling of 64-bit numbers."""
-    x = x + np.uint64(seed * MIX % (1 << 64))
+    x = (x + np.uint64(seed)) * np.uint64(0x9E3779B97F4A7C15)
     x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
-    x = (x ^ (x >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
     return x ^ (x >> np.uint64(31))
 
 
-def shingles(text: str | None, n: int, known: dict[bytes, int]) -> np.ndarray:
-    """Sorted distinct 64-bit hashes of the ``n``-word shingles of ``text``.
-
-    A text of fewer words is one shingle; a text without words has none. ``known`` keeps word
-    hashes between calls.
-    """
-    words = WORD.findall((text or "").encode().lower())
-    if not words:
-        return np.empty(0, np.uint64)
-    if len(known) > 1_000_000:
-        known.clear()
-    for w in words:
-        if w not in known:
-            known[w] = xxhash.xxh64_intdigest(w)
-    ids = np.array([known[w] for w in words], np.uint64)
-    size = min(n, len(ids))
-    out = np.full(len(ids) - size + 1, size, np.uint64)
-    for i in range(size):
-        out = mixed(out ^ ids[i:len(ids) - size + 1 + i], i + 1)
-    return np.unique(out)
-
-
-def _sets(n: int):
+def _sizes(n: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known: dict[bytes, int] = {}
-        seen: set[int] = set()
-        for batch in batches:
-            for at in range(0, len(batch), 512):
-                part = batch.slice(at, 512)
-                keys, sizes, data = [], [], []
-                for text in part["text"]:
-                    tokens = shingles(text.as_py(), n, known)
-                    raw = tokens.tobytes()
-                    key = xxhash.xxh3_64_intdigest(raw) - (1 << 63)
-                    keys.append(key)
-                    sizes.append(len(tokens))
-                    data.append(raw if len(tokens) and key not in seen else None)
-                    seen.add(key)
-                yield pa.RecordBatch.from_arrays(
-                    [part["doc_id"], pa.array(keys, pa.int64()), pa.array(sizes, pa.int64()), pa.array(data, pa.binary())],
-                    names=["doc_id", "set_id", "n", "tokens"])
+        for ids, sets in text_sets(batches, n):
+            yield pa.RecordBatch.from_arrays(
+                [ids, pa.array([set_number(s) for s in sets], pa.int64()), pa.array([len(s) for s in sets], pa.int64())],
+                names=["doc_id", "set_id", "n"])
     return run
 
 
-def _deal(buckets: int):
-    """Split each set into one row per bucket of its tokens."""
+def _deal(n: int, buckets: int):
+    """The half hashes of many sets at once, one packed row for each bucket."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for at in range(0, len(batch), 512):
-                part = batch.slice(at, 512)
-                out: list[tuple[int, int, int, bytes]] = []
-                for key, n, raw in zip(part["set_id"].to_pylist(), part["n"].to_pylist(), part["tokens"]):
-                    tokens = np.frombuffer(raw.as_buffer(), np.uint64)
-                    place = (tokens % np.uint64(buckets)).astype(np.int64)
-                    order = np.argsort(place, kind="stable")
-                    found, first = np.unique(place[order], return_index=True)
-                    out += [(int(b), key, n, t.tobytes()) for b, t in zip(found, np.split(tokens[order], first[1:]))]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array([o[i] for o in out], t) for i, t in enumerate((pa.int32(), pa.int64(), pa.int64(), pa.binary()))],
-                    names=["bucket", "set_id", "n", "tokens"])
+        for _, sets in text_sets(batches, n):
+            own = {set_number(s): s for s in sets if len(s)}
+            if not own:
+                continue
+            keys = np.fromiter(own, np.int64, len(own))
+            tokens = (np.concatenate(list(own.values())) >> np.uint64(32)).astype(np.uint32)
+            owner = np.repeat(np.arange(len(own), dtype=np.int32), [len(s) for s in own.values()])
+            place = (tokens % np.uint32(buckets)).astype(np.int32)
+            order = np.argsort(place, kind="stable")
+            found, first = np.unique(place[order], return_index=True)
+            packed = []
+            for part in np.split(order, first[1:]):
+                held, sizes = np.unique(owner[part], return_counts=True)
+                packed.append(zstandard.compress(len(held).to_bytes(8, "little") + keys[held].tobytes()
+                                                 + sizes.astype(np.uint32).tobytes() + tokens[part].tobytes(), 1))
+            yield pa.RecordBatch.from_arrays([pa.array(found, pa.int32()), pa.array(packed, pa.binary())], names=["bucket", "packed"])
     return run
 
 
 def _shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Tokens that occur in several sets, with their number of sets, per set."""
-    keys, sizes, parts, seen = [], [], [], set()
-    for batch in batches:
-        for bucket, key, n, raw in zip(*(batch[c].to_pylist() for c in ("bucket", "set_id", "n", "tokens"))):
-            if (bucket, key) not in seen:
-                seen.add((bucket, key))
-                keys.append(key)
-                sizes.append(n)
-                parts.append(np.frombuffer(raw, np.uint64))
-    if not parts:
-        return
-    tokens = np.concatenate(parts)
-    owner = np.repeat(np.arange(len(parts)), [len(p) for p in parts])
+    """Tokens that occur in several sets, with their number of sets, per set; one bucket after another."""
+    rows = (row for batch in batches for row in zip(batch["bucket"].to_pylist(), batch["packed"]))
+    for _, own in groupby(rows, key=lambda row: row[0]):
+        yield from _shared_in_bucket(packed.as_py() for _, packed in own)
+
+
+def _shared_in_bucket(rows: Iterator[bytes]) -> Iterator[pa.RecordBatch]:
+    keys, sizes, parts = [], [], []
+    for packed in rows:
+        data = zstandard.decompress(packed)
+        held = int.from_bytes(data[:8], "little")
+        keys.append(np.frombuffer(data, np.int64, held, 8))
+        sizes.append(np.frombuffer(data, np.uint32, held, 8 + 8 * held).astype(np.int64))
+        parts.append(np.frombuffer(data, np.uint32, -1, 8 + 12 * held))
+    keys, sizes, tokens = np.concatenate(keys), np.concatenate(sizes), np.concatenate(parts)
+    first = np.zeros(len(keys), bool)
+    first[np.unique(keys, return_index=True)[1]] = True
+    owner = np.repeat(np.arange(len(keys)), sizes)
+    tokens, owner = tokens[first[owner]], owner[first[owner]]
     order = np.argsort(tokens, kind="stable")
     tokens, owner = tokens[order], owner[order]
-    first = np.flatnonzero(np.r_[True, tokens[1:] != tokens[:-1]])
-    count = np.diff(np.r_[first, len(tokens)])
+    start = np.flatnonzero(np.r_[True, tokens[1:] != tokens[:-1]])
+    count = np.diff(np.r_[start, len(tokens)])
     count = np.repeat(count, count)
     keep = count > 1
     tokens, owner, count = tokens[keep], owner[keep], count[keep]
     order = np.argsort(owner, kind="stable")
-    tokens, owner, count = tokens[order], owner[order], count[order]
-    found, first = np.unique(owner, return_index=True)
-    ends = np.r_[first[1:], len(owner)]
+    tokens, owner, count = tokens[order], owner[order], count[order].astype(np.uint32)
+    found, start = np.unique(owner, return_index=True)
+    ends = np.r_[start[1:], len(owner)]
     for at in range(0, len(found), 10_000):
-        rows = [(keys[o], sizes[o], b - a, tokens[a:b].tobytes(), count[a:b].astype(np.uint64).tobytes())
-                for o, a, b in zip(found[at:at + 10_000], first[at:at + 10_000], ends[at:at + 10_000])]
-        types = (pa.int64(), pa.int64(), pa.int64(), pa.binary(), pa.binary())
-        yield pa.RecordBatch.from_arrays([pa.array([r[i] for r in rows], t) for i, t in enumerate(types)],
-                                         names=["set_id", "n", "found", "tokens", "counts"])
+        cuts = list(zip(start[at:at + 10_000], ends[at:at + 10_000]))
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(keys[found[at:at + 10_000]]), pa.array([b - a for a, b in cuts], pa.int64()),
+             pa.array([tokens[a:b].tobytes() for a, b in cuts], pa.binary()),
+             pa.array([count[a:b].tobytes() for a, b in cuts], pa.binary())], names=["set_id", "found", "tokens", "counts"])
 
 
 def _prefixes(percent: int):
     """Prefix tokens of each set under both orders, after those that no other set has."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            out: list[np.ndarray] = []
-            for key, n, found, parts in zip(*(batch[c].to_pylist() for c in ("set_id", "n", "found", "parts"))):
-                tokens = np.concatenate([np.frombuffer(p["tokens"], np.uint64) for p in parts])
-                counts = np.concatenate([np.frombuffer(p["counts"], np.uint64) for p in parts])
+            one, two = [], []
+            for n, found, parts in zip(*(batch[c].to_pylist() for c in ("n", "found", "parts"))):
+                tokens = np.concatenate([np.frombuffer(p["tokens"], np.uint32) for p in parts]).astype(np.uint64)
+                counts = np.concatenate([np.frombuffer(p["counts"], np.uint32) for p in parts])
                 length = n - (percent * n + 99) // 100 + 1 - (n - found)
-                for order in (0, 1):
-                    best = tokens[np.lexsort((mixed(tokens, order + 11), counts))[:length]].view(np.int64)
-                    out.append(np.stack([np.full(len(best), v) for v in (order, key, n)] + [best]))
-            rows = np.concatenate(out, axis=1) if out else np.empty((4, 0), np.int64)
-            yield pa.RecordBatch.from_arrays([pa.array(r) for r in rows], names=["ordering", "set_id", "n", "token"])
+                one.append(np.unique(tokens[np.lexsort((mixed(tokens, 11), counts))[:length]]).astype(np.int64))
+                two.append(tokens[np.lexsort((mixed(tokens, 12), counts))[:length]].tobytes())
+            yield pa.RecordBatch.from_arrays([batch["set_id"], pa.array(one, pa.list_(pa.int64())), pa.array(two, pa.binary())],
+                                             names=["set_id", "prefix", "also"])
     return run
 
 
-def _verify(percent: int):
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            keep = []
-            for a, b in zip(batch["a_tokens"], batch["b_tokens"]):
-                x, y = (np.frombuffer(t.as_buffer(), np.uint64) for t in (a, b))
-                both = len(np.intersect1d(x, y, assume_unique=True))
-                keep.append(100 * both >= percent * (len(x) + len(y) - both))
-            yield pa.RecordBatch.from_arrays([batch["a"], batch["b"]], names=["src", "dst"]).filter(pa.array(keep, pa.bool_()))
-    return run
-
-
-def similar_pairs(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs ``a, b`` whose sets are similar enough, as edges ``src, dst``."""
-    side = lambda name: sets.select(F.col("set_id").alias(name), F.col("tokens").alias(f"{name}_tokens"))
-    return cut_lineage(pairs.join(side("a"), "a").join(side("b"), "b")
-                       .mapInArrow(_verify(percent), "src long, dst long"))
-
-
 def link_near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
     """``doc_id, n_shingles, component_id`` for every row of ``docs`` (``doc_id, text``).
 
     Rows link when the Jaccard similarity of their ``n``-word shingle sets is at least
     ``percent`` / 100; ``component_id`` is the smallest ``doc_id`` reachable by links. Texts
-    without words link with nothing. Repeated rows keep their rows and share a component.
+    without words link with nothing. Repeated rows keep their rows and share a component. A row
+    without ``doc_id`` takes no part and has no component.
     """
     spark = docs.sparkSession
+    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     path = scratch_path(spark, "shingles")
-    docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(
-        _sets(n), "doc_id long, set_id long, n long, tokens binary").write.parquet(path)
-    table = spark.read.parquet(path)
-    sets = table.where("tokens is not null").select("set_id", "n", "tokens")
-    total = sets.agg(F.sum("n")).first()[0] or 0
+    docs.mapInArrow(_sizes(n), "doc_id long, set_id long, n long").write.parquet(path)
+    signed = spark.read.parquet(path)
+    full = signed.where("n > 0 and doc_id is not null")
+    total = full.agg(F.sum("n")).first()[0] or 0
     tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), total // SHINGLES_PER_TASK + 1)
-    shared = (sets.mapInArrow(_deal(tasks), "bucket int, set_id long, n long, tokens binary")
-              .repartition(tasks, "bucket")
-              .mapInArrow(_shared, "set_id long, n long, found long, tokens binary, counts binary"))
+    shared = (docs.where("doc_id is not null").mapInArrow(_deal(n, tasks), "bucket int, packed binary")
+              .repartitionById(tasks, "bucket").sortWithinPartitions("bucket")
+              .mapInArrow(_shared, "set_id long, found long, tokens binary, counts binary"))
     prefixes = cut_lineage(
-        shared.groupBy("set_id", "n").agg(F.sum("found").alias("found"),
-                                          F.collect_list(F.struct("tokens", "counts")).alias("parts"))
+        shared.groupBy("set_id").agg(F.sum("found").alias("found"), F.collect_list(F.struct("tokens", "counts")).alias("parts"))
+        .join(full.groupBy("set_id").agg(F.min("n").alias("n")), "set_id")
         .where(100 * F.col("found") >= percent * F.col("n"))
-        .mapInArrow(_prefixes(percent), "ordering long, set_id long, n long, token long"))
-    active = prefixes.select("set_id").distinct()
-    compared = cut_lineage(sets.join(active, "set_id").dropDuplicates(["set_id"]).select("set_id", "tokens"))
-    nodes = active.select("set_id", F.col("set_id").alias("component"))
-    close = 100 * F.least("n", "n_b") >= percent * F.greatest("n", "n_b")
-    for ordering in (0, 1):
-        chain = Window.partitionBy("token").orderBy("n", "set_id")
-        pairs = (prefixes.where(F.col("ordering") == ordering).join(nodes, "set_id")
-                 .withColumn("b", F.lag("set_id").over(chain)).withColumn("n_b", F.lag("n").over(chain))
-                 .withColumn("other", F.lag("component").over(chain))
-                 .where(F.col("b").isNotNull() & (F.col("component") != F.col("other")) & close)
-                 .select(F.least("set_id", "b").alias("a"), F.greatest("set_id", "b").alias("b")).distinct())
-        found = similar_pairs(pairs, compared, percent)
-        nodes = _merge(nodes, found)
-    apart = [_open_pairs(prefixes.where(F.col("ordering") == o), nodes, close) for o in (0, 1)]
-    nodes = _merge(nodes, similar_pairs(apart[0].intersect(apart[1]), compared, percent))
-    smallest = table.where("n > 0").groupBy("set_id").agg(F.min("doc_id").alias("first"))
-    joined = smallest.join(nodes, "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
-    named = joined.join(joined.groupBy("component").agg(F.min("first").alias("component_id")), "component")
-    return (table.select("doc_id", "set_id", F.col("n").alias("n_shingles"))
-            .join(named.select("set_id", "component_id"), "set_id", "left")
-            .select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")))
-
-
-def _merge(nodes: DataFrame, links: DataFrame) -> DataFrame:
-    """``nodes`` with the components that new ``links`` connect under one name."""
-    if links.isEmpty():
-        return nodes
-    name = lambda end: nodes.select(F.col("set_id").alias(end), F.col("component").alias(f"{end}_component"))
-    joined = (links.join(name("src"), "src").join(name("dst"), "dst")
-              .select(F.col("src_component").alias("src"), F.col("dst_component").alias("dst")).distinct())
-    found = connected_components(joined).select(F.col("id").alias("component"), F.col("component").alias("_new"))
-    return cut_lineage(nodes.join(found, "component", "left")
-                       .select("set_id", F.coalesce("_new", "component").alias("component")))
-
-
-def _open_pairs(prefixes: DataFrame, nodes: DataFrame, close) -> DataFrame:
-    """Pairs of sets that share a prefix token but are not yet in one component.
-
-    Tokens whose sets are all in one component leave before the join.
-    """
-    rows = prefixes.join(nodes, "set_id")
-    mixed_tokens = (rows.groupBy("token").agg(F.min("component").alias("lo"), F.max("component").alias("hi"))
-                    .where("lo < hi").select("token"))
-    rows = cut_lineage(rows.join(mixed_tokens, "token").select("token", "set_id", "n", "component"))
-    other = rows.select("token", F.col("set_id").alias("b"), F.col("n").alias("n_b"), F.col("component").alias("other"))
-    return (rows.join(other, "token").where((F.col("set_id") < F.col("b")) & (F.col("component") != F.col("other")) & close)
-            .select(F.col("set_id").alias("a"), "b").distinct())
+        .select("set_id", "n", "found", "parts").mapInArrow(_prefixes(percent), "set_id long, prefix array<long>, also binary"))
+    entries = prefixes.select("set_id", F.explode("prefix").alias("bucket"))
+    return link_groups(docs, signed, entries, n, percent, prefixes.select("set_id", "also"))
 
 
 def keep_one_per_group(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:

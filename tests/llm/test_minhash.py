@@ -7,7 +7,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
-from ledgerflow.llm import minhash
+from ledgerflow.llm import linking, minhash
 from ledgerflow.sources import read_table
 
 
@@ -87,4 +87,4 @@ def test_shared_sizes_equal_set_intersections():
     some = np.array([0, 3, 11])
     expected = [[len(np.intersect1d(sets[i], s)) for s in sets] for i in some]
     other = some[:, None] != np.arange(12)
-    assert (minhash.shared_sizes(sets, some)[other] == np.array(expected)[other]).all()
+    assert (linking.shared_sizes(sets, some)[other] == np.array(expected)[other]).all()
