@@ -198,10 +198,14 @@ def _apart(met: DataFrame, labels: DataFrame, tokens: DataFrame, percent: int) -
     """Links between groups that share a bucket but not yet a label.
 
     Every set has been compared with the first of its bucket, so buckets of two are settled.
+    Of buckets with the same sets, which near copies fill by the dozen, one is enough.
     """
     rows = met.join(labels, "set_id", "left").select("bucket", "set_id", F.coalesce("label", "set_id").alias("label"))
-    open_ = (rows.groupBy("bucket").agg(F.min("label").alias("lo"), F.max("label").alias("hi"), F.count("*").alias("size"))
-             .where("lo < hi and size > 2").select("bucket", F.expr(f"cast((size - 1) div {BLOCK} + 1 as int)").alias("blocks")))
+    open_ = (rows.groupBy("bucket").agg(
+        F.min("label").alias("lo"), F.max("label").alias("hi"), F.count("*").alias("size"),
+        *[F.bit_xor(F.xxhash64("set_id", F.lit(k))).alias(f"mark{k}") for k in (0, 1)]).where("lo < hi and size > 2")
+        .groupBy("size", "mark0", "mark1").agg(F.min("bucket").alias("bucket"))
+        .select("bucket", F.expr(f"cast((size - 1) div {BLOCK} + 1 as int)").alias("blocks")))
     block = F.pmod(F.xxhash64("set_id"), "blocks").cast("int")
     members = (rows.join(open_, "bucket").withColumn("block", block)
                .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
