@@ -43,81 +43,91 @@ def _sizes(n: int):
     return run
 
 
-def _deal(n: int, buckets: int):
-    """The half hashes of many sets at once, one packed row for each bucket."""
+def pack(keys: np.ndarray, whole: np.ndarray, owner: np.ndarray, *columns: np.ndarray) -> bytes:
+    """Token columns of the sets numbered ``owner`` (ascending), with those sets' keys and whole sizes."""
+    held, sizes = np.unique(owner, return_counts=True)
+    return zstandard.compress(b"".join(x.tobytes() for x in (
+        np.array([len(held), len(owner)], np.int64), keys[held], whole[held], sizes.astype(np.uint32), *columns)), 1)
+
+
+def unpack(rows: Iterator[bytes], columns: int) -> tuple[np.ndarray, ...]:
+    """Keys, whole sizes and packed sizes of all sets in ``rows``, then their token columns."""
+    out: list[list[np.ndarray]] = [[] for _ in range(3 + columns)]
+    for packed in rows:
+        data = zstandard.decompress(packed)
+        held, size = np.frombuffer(data, np.int64, 2).tolist()
+        at = 16
+        for part, kind, n in zip(out, [np.int64] + [np.uint32] * (2 + columns), [held] * 3 + [size] * columns):
+            part.append(np.frombuffer(data, kind, n, at))
+            at += part[-1].nbytes
+    return tuple(np.concatenate(part) for part in out)
+
+
+def _by_place(work):
+    """Hand all packed rows of one place after another to ``work``. Rows come sorted by place."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, sets in text_sets(batches, n):
-            own = {set_number(s): s for s in sets if len(s)}
-            if not own:
-                continue
-            keys = np.fromiter(own, np.int64, len(own))
-            tokens = (np.concatenate(list(own.values())) >> np.uint64(32)).astype(np.uint32)
-            owner = np.repeat(np.arange(len(own), dtype=np.int32), [len(s) for s in own.values()])
-            place = (tokens % np.uint32(buckets)).astype(np.int32)
-            order = np.argsort(place, kind="stable")
-            found, first = np.unique(place[order], return_index=True)
-            packed = []
-            for part in np.split(order, first[1:]):
-                held, sizes = np.unique(owner[part], return_counts=True)
-                packed.append(zstandard.compress(len(held).to_bytes(8, "little") + keys[held].tobytes()
-                                                 + sizes.astype(np.uint32).tobytes() + tokens[part].tobytes(), 1))
-            yield pa.RecordBatch.from_arrays([pa.array(found, pa.int32()), pa.array(packed, pa.binary())], names=["bucket", "packed"])
+        rows = (row for batch in batches for row in zip(batch["place"].to_pylist(), batch["packed"]))
+        for _, own in groupby(rows, key=lambda row: row[0]):
+            yield work(packed.as_py() for _, packed in own)
     return run
 
 
-def _shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Tokens that occur in several sets, with their number of sets, per set; one bucket after another."""
-    rows = (row for batch in batches for row in zip(batch["bucket"].to_pylist(), batch["packed"]))
-    for _, own in groupby(rows, key=lambda row: row[0]):
-        yield from _shared_in_bucket(packed.as_py() for _, packed in own)
+def _dealt(place: np.ndarray, keys: np.ndarray, whole: np.ndarray, owner: np.ndarray, *columns: np.ndarray) -> pa.RecordBatch:
+    """One packed row for each place."""
+    order = np.argsort(place, kind="stable")
+    found, first = np.unique(place[order], return_index=True)
+    packed = [pack(keys, whole, owner[part], *(c[part] for c in columns)) for part in np.split(order, first[1:]) if len(part)]
+    return pa.RecordBatch.from_arrays([pa.array(found, pa.int32()), pa.array(packed, pa.binary())], names=["place", "packed"])
 
 
-def _shared_in_bucket(rows: Iterator[bytes]) -> Iterator[pa.RecordBatch]:
-    keys, sizes, parts = [], [], []
-    for packed in rows:
-        data = zstandard.decompress(packed)
-        held = int.from_bytes(data[:8], "little")
-        keys.append(np.frombuffer(data, np.int64, held, 8))
-        sizes.append(np.frombuffer(data, np.uint32, held, 8 + 8 * held).astype(np.int64))
-        parts.append(np.frombuffer(data, np.uint32, -1, 8 + 12 * held))
-    keys, sizes, tokens = np.concatenate(keys), np.concatenate(sizes), np.concatenate(parts)
-    first = np.zeros(len(keys), bool)
-    first[np.unique(keys, return_index=True)[1]] = True
-    owner = np.repeat(np.arange(len(keys)), sizes)
-    tokens, owner = tokens[first[owner]], owner[first[owner]]
-    order = np.argsort(tokens, kind="stable")
-    tokens, owner = tokens[order], owner[order]
-    start = np.flatnonzero(np.r_[True, tokens[1:] != tokens[:-1]])
-    count = np.diff(np.r_[start, len(tokens)])
-    count = np.repeat(count, count)
-    keep = count > 1
-    tokens, owner, count = tokens[keep], owner[keep], count[keep]
-    order = np.argsort(owner, kind="stable")
-    tokens, owner, count = tokens[order], owner[order], count[order].astype(np.uint32)
-    found, start = np.unique(owner, return_index=True)
-    ends = np.r_[start[1:], len(owner)]
-    for at in range(0, len(found), 10_000):
-        cuts = list(zip(start[at:at + 10_000], ends[at:at + 10_000]))
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(keys[found[at:at + 10_000]]), pa.array([b - a for a, b in cuts], pa.int64()),
-             pa.array([tokens[a:b].tobytes() for a, b in cuts], pa.binary()),
-             pa.array([count[a:b].tobytes() for a, b in cuts], pa.binary())], names=["set_id", "found", "tokens", "counts"])
+def _deal(n: int, places: int):
+    """The half hashes of many sets at once, dealt by token."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, sets in text_sets(batches, n):
+            own = {set_number(s): s for s in sets if len(s)}
+            if own:
+                sizes = np.fromiter(map(len, own.values()), np.uint32, len(own))
+                tokens = (np.concatenate(list(own.values())) >> np.uint64(32)).astype(np.uint32)
+                yield _dealt((tokens % np.uint32(places)).astype(np.int32), np.fromiter(own, np.int64, len(own)), sizes,
+                             np.repeat(np.arange(len(own)), sizes), tokens)
+    return run
+
+
+def _shared(places: int):
+    """Tokens that occur in several sets, with their number of sets, dealt by set."""
+    def work(rows: Iterator[bytes]) -> pa.RecordBatch:
+        keys, whole, sizes, tokens = unpack(rows, 1)
+        first = np.zeros(len(keys), bool)
+        first[np.unique(keys, return_index=True)[1]] = True
+        owner = np.repeat(np.arange(len(keys)), sizes)
+        tokens, owner = tokens[first[owner]], owner[first[owner]]
+        _, token, count = np.unique(tokens, return_inverse=True, return_counts=True)
+        count = count[token].astype(np.uint32)
+        keep = count > 1
+        return _dealt((keys[owner[keep]] % places).astype(np.int32), keys, whole, owner[keep], tokens[keep], count[keep])
+    return work
 
 
 def _prefixes(percent: int):
     """Prefix tokens of each set under both orders, after those that no other set has."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            one, two = [], []
-            for n, found, parts in zip(*(batch[c].to_pylist() for c in ("n", "found", "parts"))):
-                tokens = np.concatenate([np.frombuffer(p["tokens"], np.uint32) for p in parts]).astype(np.uint64)
-                counts = np.concatenate([np.frombuffer(p["counts"], np.uint32) for p in parts])
-                length = n - (percent * n + 99) // 100 + 1 - (n - found)
-                one.append(np.unique(tokens[np.lexsort((mixed(tokens, 11), counts))[:length]]).astype(np.int64))
-                two.append(tokens[np.lexsort((mixed(tokens, 12), counts))[:length]].tobytes())
-            yield pa.RecordBatch.from_arrays([batch["set_id"], pa.array(one, pa.list_(pa.int64())), pa.array(two, pa.binary())],
-                                             names=["set_id", "prefix", "also"])
-    return run
+    def work(rows: Iterator[bytes]) -> pa.RecordBatch:
+        keys, whole, sizes, tokens, counts = unpack(rows, 2)
+        owner = np.repeat(np.unique(keys, return_inverse=True)[1], sizes)
+        order = np.argsort(owner, kind="stable")
+        tokens, counts = tokens[order].astype(np.uint64), counts[order]
+        names, first = np.unique(keys, return_index=True)
+        ends = np.cumsum(np.bincount(owner, minlength=len(names)))
+        ids, one, two = [], [], []
+        for key, n, a, b in zip(names.tolist(), whole[first].tolist(), [0, *ends[:-1].tolist()], ends.tolist()):
+            length = b - a - (percent * n + 99) // 100 + 1
+            if length > 0:
+                own, rare = tokens[a:b], counts[a:b]
+                ids.append(key)
+                one.append(np.unique(own[np.lexsort((mixed(own, 11), rare))[:length]]).astype(np.int64))
+                two.append(own[np.lexsort((mixed(own, 12), rare))[:length]].tobytes())
+        return pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), pa.array(one, pa.list_(pa.int64())), pa.array(two, pa.binary())],
+                                          names=["set_id", "prefix", "also"])
+    return work
 
 
 def link_near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
@@ -136,14 +146,11 @@ def link_near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80) -> Data
     full = signed.where("n > 0 and doc_id is not null")
     total = full.agg(F.sum("n")).first()[0] or 0
     tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), total // SHINGLES_PER_TASK + 1)
-    shared = (docs.where("doc_id is not null").mapInArrow(_deal(n, tasks), "bucket int, packed binary")
-              .repartitionById(tasks, "bucket").sortWithinPartitions("bucket")
-              .mapInArrow(_shared, "set_id long, found long, tokens binary, counts binary"))
-    prefixes = cut_lineage(
-        shared.groupBy("set_id").agg(F.sum("found").alias("found"), F.collect_list(F.struct("tokens", "counts")).alias("parts"))
-        .join(full.groupBy("set_id").agg(F.min("n").alias("n")), "set_id")
-        .where(100 * F.col("found") >= percent * F.col("n"))
-        .select("set_id", "n", "found", "parts").mapInArrow(_prefixes(percent), "set_id long, prefix array<long>, also binary"))
+    by_place = lambda rows: rows.repartitionById(tasks, "place").sortWithinPartitions("place")
+    dealt = docs.where("doc_id is not null").mapInArrow(_deal(n, tasks), "place int, packed binary")
+    shared = by_place(dealt).mapInArrow(_by_place(_shared(tasks)), "place int, packed binary")
+    prefixes = cut_lineage(by_place(shared).mapInArrow(
+        _by_place(_prefixes(percent)), "set_id long, prefix array<long>, also binary"))
     entries = prefixes.select("set_id", F.explode("prefix").alias("bucket"))
     return link_groups(docs, signed, entries, n, percent, prefixes.select("set_id", "also"))
 
