@@ -1,9 +1,10 @@
 """SentencePiece encoding and decoding with a max-plus parallel scan for giant documents.
 
-Text is segmented into vocabulary pieces of the highest total score. A giant document is cut
-into chunks. A chunk's transfer matrix holds the best score for every pair of boundary states
-(how many characters a piece reaches over the chunk's start and end). Matrices combine
-associatively; once the boundary states are known, chunks are traced back independently.
+Ids are those of the SentencePiece library for a BPE model. Such a segmentation is the only one
+in which every two neighbouring pieces would be segmented the same way on their own. A giant
+document can therefore be cut into chunks: a chunk's transfer matrix says which pieces over its
+start can lead to which pieces over its end (0, or ``NEVER``). Matrices combine associatively;
+once the piece over each boundary is known, chunks are traced back independently.
 """
 
 from __future__ import annotations
@@ -24,9 +25,11 @@ SPACE = "▁"
 #: Stands for a literal U+2581 in a text; a lone surrogate never occurs in valid UTF-8.
 LITERAL = "\ud800"
 WORD = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
+WORD_START = re.compile(f"(?<!{SPACE}){SPACE}")
 CHUNK = 1 << 16
 RUN = 16
 NEVER = -1e18
+CACHED = 500_000
 
 
 def marked(text: str | None) -> str:
@@ -35,95 +38,128 @@ def marked(text: str | None) -> str:
 
 
 class Pieces:
-    """Best segmentation into the pieces of a SentencePiece model, with byte fallback."""
+    """Segmentation into the pieces of a SentencePiece BPE model, with byte fallback."""
 
     def __init__(self, model_file: str):
-        model = SentencePieceProcessor(model_file=model_file)
+        self.model = model = SentencePieceProcessor(model_file=model_file)
         ids = range(model.get_piece_size())
-        self.names = [model.id_to_piece(i) for i in ids]
+        names = [model.id_to_piece(i) for i in ids]
         plain = [i for i in ids if not (model.is_byte(i) or model.is_control(i) or model.is_unknown(i) or model.is_unused(i))]
-        self.scores = {self.names[i]: (model.get_score(i), i) for i in plain}
-        self.bytes = {int(self.names[i][3:5], 16): i for i in ids if model.is_byte(i)}
-        self.values = {i: b for b, i in self.bytes.items()}
+        self.scores = {names[i]: (model.get_score(i), i) for i in plain}
+        self.bytes = {int(names[i][3:5], 16): i for i in ids if model.is_byte(i)}
+        self.raw = [n.replace(SPACE, " ").encode() for n in names]
+        for value, i in self.bytes.items():
+            self.raw[i] = bytes([value])
         self.longest = max(map(len, self.scores))
-        self.unknown = min(s for s, _ in self.scores.values()) - 10
-        self.cuttable = not any(SPACE in p.lstrip(SPACE) for p in self.scores)
-        self.known: dict[str, tuple[float, list[int]]] = {}
-
-    def spell(self, char: str) -> list[int]:
-        return [self.bytes[b] for b in (SPACE if char == LITERAL else char).encode()]
-
-    def edges(self, text: str, at: int) -> Iterator[tuple[int, float]]:
-        """Ends and scores of the pieces that start at ``at``; single characters always have one."""
-        for end in range(at + 1, min(at + self.longest, len(text)) + 1):
-            hit = self.scores.get(text[at:end])
-            if hit:
-                yield end, hit[0]
-            elif end == at + 1:
-                yield end, self.unknown
-
-    def path(self, text: str, start: int = 0, end: int | None = None) -> tuple[float, list[int]]:
-        """Score and ids of the best segmentation of ``text[start:end]``."""
-        text = text[start:end]
-        best, back = [0.0] + [NEVER] * len(text), [0] * (len(text) + 1)
-        for at in range(len(text)):
-            for to, score in self.edges(text, at):
-                if best[at] + score > best[to]:
-                    best[to], back[to] = best[at] + score, at
-        ids: list[list[int]] = []
-        at = len(text)
-        while at:
-            piece = text[back[at]:at]
-            ids.append([self.scores[piece][1]] if piece in self.scores else self.spell(piece))
-            at = back[at]
-        return best[-1], [i for part in reversed(ids) for i in part]
-
-    def encode(self, text: str) -> tuple[float, list[int]]:
-        """Like ``path``, word by word: no piece reaches over the start of a run of marks."""
-        if not self.cuttable:
-            return self.path(text)
-        total, out = 0.0, []
+        if any(SPACE in p.lstrip(SPACE) for p in self.scores):
+            raise ValueError(f"{model_file} has pieces that reach over a word's end")
+        self.known: dict[str, list[int]] = {}
+        self.pairs: dict[tuple[str, str], bool] = {}
+
+    def spell(self, piece: str) -> list[int]:
+        hit = self.scores.get(piece)
+        return [hit[1]] if hit else [self.bytes[b] for b in (SPACE if piece == LITERAL else piece).encode()]
+
+    def merged(self, text: str) -> list[str]:
+        """Pieces of a short text: the neighbours with the best joint piece merge first, from the left."""
+        parts = list(text)
+        while True:
+            best = max(((self.scores[a + b][0], -i) for i, (a, b) in enumerate(zip(parts, parts[1:])) if a + b in self.scores),
+                       default=None)
+            if best is None:
+                return parts
+            parts[-best[1]:2 - best[1]] = ["".join(parts[-best[1]:2 - best[1]])]
+
+    def follows(self, first: str, second: str) -> bool:
+        """Whether ``second`` may stand after ``first`` (empty: at the start of a word)."""
+        hit = self.pairs.get((first, second))
+        if hit is None:
+            if len(self.pairs) > CACHED:
+                self.pairs.clear()
+            hit = self.pairs[first, second] = self.merged(first + second) == [p for p in (first, second) if p]
+        return hit
+
+    def walk(self, text: str, at: int = 0, size: int = 0, like: dict[int, int] | None = None) -> dict[int, int]:
+        """Size of the last piece for every end at which segmentation can stop.
+
+        Starts at ``at`` behind a piece of ``size`` characters. ``like`` is an earlier walk over
+        this text: once both agree over the length of a piece, they agree for good.
+        """
+        ends, same = {at: size}, 0
+        for end in range(at + 1, len(text) + 1):
+            for n in range(1, min(self.longest, end - at) + 1):
+                before, piece = ends.get(end - n), text[end - n:end]
+                if before is not None and (n == 1 or piece in self.scores) and self.follows(text[end - n - before:end - n], piece):
+                    ends[end] = n
+                    break
+            if like is not None:
+                same = same + 1 if ends.get(end) == like.get(end) else 0
+                if same > self.longest:
+                    return ends | {e: n for e, n in like.items() if e > end}
+        return ends
+
+    def back(self, text: str, ends: dict[int, int], start: int, end: int) -> list[int]:
+        """Ids of the pieces of a walk between ``start`` and ``end``."""
+        found = []
+        while end > start:
+            found.append(self.spell(text[end - ends[end]:end]))
+            end -= ends[end]
+        return [i for ids in reversed(found) for i in ids]
+
+    def words(self, text: str) -> list[int]:
+        """Ids of a marked text that starts with a word."""
+        out: list[int] = []
         for word in WORD.findall(text):
-            hit = self.known.get(word)
-            if hit is None:
-                hit = self.path(word)
+            ids = self.known.get(word)
+            if ids is None:
+                ids = self.back(word, self.walk(word), 0, len(word)) if LITERAL in word \
+                    else self.model.encode(word[1:].replace(SPACE, " ")) if len(word) > 1 else self.spell(word)
                 if len(word) < 64:
-                    if len(self.known) > 500_000:
+                    if len(self.known) > CACHED:
                         self.known.clear()
-                    self.known[word] = hit
-            total += hit[0]
-            out += hit[1]
-        return total, out
-
-    def transfer(self, text: str, size: int) -> np.ndarray:
-        """Transfer matrix of a chunk: ``text`` holds its ``size`` characters and what follows.
-
-        Entry ``[i, j]`` is the best score from ``i`` characters after the chunk's start to
-        ``j`` characters after its end. Runs of whole words between the first and the last
-        word start add a constant.
-        """
-        width = self.longest
-        best = np.full((size + width, width), NEVER)
-        for i in range(min(width, size + width)):
-            best[i, i] = 0.0
-        cuts = [m.start() for m in WORD.finditer(text, 0, size) if m.start() >= width] if self.cuttable else []
-        at, skip = 0, cuts[0] if len(cuts) > 1 else None
-        while at < size:
-            if at == skip:
-                best[cuts[-1]] = best[at] + self.encode(text[at:cuts[-1]])[0]
-                at, skip = cuts[-1], None
-                continue
-            for to, score in self.edges(text, at):
-                if to < size + width:
-                    np.maximum(best[to], best[at] + score, out=best[to])
-            at += 1
-        return best[size:size + width].T
+                    self.known[word] = ids
+            out += ids
+        return out
+
+    def encode(self, text: str | None) -> list[int]:
+        """Ids of a whole text; null and empty texts have none."""
+        return self.words(marked(text)) if text and SPACE in text else self.model.encode(text or "")
+
+    def states(self, text: str, at: int) -> list[tuple[int, int]]:
+        """Pieces that may lie over position ``at``: characters before it (at least one) and after it."""
+        if at == 0:
+            return [(0, 0)]
+        return [(b, a) for b in range(1, min(self.longest, at) + 1) for a in range(min(self.longest - b, len(text) - at) + 1)
+                if a + b == 1 or text[at - b:at + a] in self.scores]
+
+    def transfer(self, text: str, start: int, end: int) -> np.ndarray:
+        """Transfer matrix of the chunk ``text[start:end]`` from the pieces over its start to those over its end."""
+        before, after = self.states(text, start), self.states(text, end)
+        near = text[:end + self.longest]
+        cuts = [m.start() for m in WORD_START.finditer(text, start, end)]
+        reached = lambda ends: np.array([ends.get(end + a) == a + b for b, a in after])
+        if cuts:
+            head = [cuts[0] in self.walk(text[:cuts[0]], start + a, a + b) for b, a in before]
+            return np.where(np.outer(head, reached(self.walk(near, cuts[-1]))), 0.0, NEVER)
+        rows, like = [], None
+        for b, a in before:
+            like = self.walk(near, start + a, a + b, like)
+            rows.append(reached(like))
+        return np.where(rows, 0.0, NEVER)
+
+    def trace(self, text: str, start: int, end: int, first: int, last: int) -> list[int]:
+        """Ids of a chunk behind its ``first`` boundary piece, up to and with its ``last``."""
+        (b, a), (_, over) = self.states(text, start)[first], self.states(text, end)[last]
+        cuts = [m.start() for m in WORD_START.finditer(text, start, end)]
+        if not cuts:
+            return self.back(text, self.walk(text[:end + over], start + a, a + b), start + a, end + over)
+        head = self.back(text, self.walk(text[:cuts[0]], start + a, a + b), start + a, cuts[0])
+        tail = self.back(text, self.walk(text[:end + over], cuts[-1]), cuts[-1], end + over)
+        return head + self.words(text[cuts[0]:cuts[-1]]) + tail
 
     def decode(self, ids: list[int]) -> str:
         """The text that ``ids`` were made from."""
-        raw = b"".join(bytes([self.values[i]]) if i in self.values else self.names[i].replace(SPACE, " ").encode()
-                       for i in ids)
-        return raw.decode()[1:]
+        return b"".join([self.raw[i] for i in ids]).decode()[1:]
 
 
 def combine(first: np.ndarray, second: np.ndarray) -> np.ndarray:
@@ -131,9 +167,10 @@ def combine(first: np.ndarray, second: np.ndarray) -> np.ndarray:
     return np.maximum((first[:, :, None] + second[None, :, :]).max(1), NEVER)
 
 
-def boundary_states(matrices: list[np.ndarray], first: int = 0, last: int = 0) -> list[int]:
-    """The boundary state before each chunk, and after the last, on the best path from ``first`` to ``last``."""
-    ahead = [np.where(np.arange(len(matrices[0])) == last, 0.0, NEVER)]
+def boundary_states(matrices: list[np.ndarray], first: int = 0, last: int | None = None) -> list[int]:
+    """The state before each chunk, and after the last, on the best path from ``first`` to ``last`` (none: any)."""
+    ends = np.arange(matrices[-1].shape[1])
+    ahead = [np.where((ends == last) | (last is None), 0.0, NEVER)]
     for m in reversed(matrices):
         ahead.append((m + ahead[-1][None, :]).max(1))
     ahead.reverse()
@@ -159,7 +196,7 @@ def encode_documents(docs: DataFrame, model_file: str, giant: int = 1_000_000, c
         for batch in batches:
             for at in range(0, len(batch), 256):
                 part = batch.slice(at, 256)
-                ids = [np.array(pieces.encode(marked(t.as_py()))[1], np.int32) for t in part["text"]]
+                ids = [np.array(pieces.encode(t.as_py()), np.int32) for t in part["text"]]
                 yield pa.RecordBatch.from_arrays([*part.columns, pa.array(ids, pa.list_(pa.int32()))],
                                                  names=[*part.schema.names, "token_ids"])
 
@@ -176,34 +213,38 @@ def _encode_giants(docs: DataFrame, model_file: str, chunk: int, run: int) -> Da
     docs.withColumn("_row", F.monotonically_increasing_id()).write.parquet(f"{path}/rows")
     rows = spark.read.parquet(f"{path}/rows")
     reach = Pieces(model_file).longest
+    chunk = max(chunk, 2 * reach)
+    part = pa.schema([("_row", pa.int64()), ("n", pa.int32()), ("start", pa.int32()), ("size", pa.int32()), ("data", pa.binary())])
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row, text in zip(batch["_row"], batch["text"]):
                 full = marked(text.as_py())
                 for n, at in enumerate(range(0, len(full), chunk)):
-                    data = full[at:at + chunk + reach].encode("utf-8", "surrogatepass")
-                    yield pa.RecordBatch.from_pylist([{
-                        "_row": row.as_py(), "n": n, "size": min(chunk, len(full) - at), "data": data}],
-                        schema=pa.schema([("_row", pa.int64()), ("n", pa.int32()), ("size", pa.int32()), ("data", pa.binary())]))
+                    start = min(at, 2 * reach)
+                    data = full[at - start:at + chunk + 2 * reach].encode("utf-8", "surrogatepass")
+                    yield pa.RecordBatch.from_pylist([{"_row": row.as_py(), "n": n, "start": start,
+                                                       "size": min(chunk, len(full) - at), "data": data}], schema=part)
 
-    (rows.select("_row", "text").mapInArrow(cut, "_row long, n int, size int, data binary")
+    (rows.select("_row", "text").mapInArrow(cut, "_row long, n int, start int, size int, data binary")
      .repartition("_row", "n").write.parquet(f"{path}/chunks"))
     chunks = spark.read.parquet(f"{path}/chunks")
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces = Pieces(model_file)
         for batch in batches:
-            found = [pieces.transfer(d.as_py().decode("utf-8", "surrogatepass"), s.as_py()).tobytes()
-                     for d, s in zip(batch["data"], batch["size"])]
-            yield pa.RecordBatch.from_arrays([batch["_row"], batch["n"], pa.array(found, pa.binary())], names=["_row", "n", "m"])
+            found = [pieces.transfer(d.as_py().decode("utf-8", "surrogatepass"), a.as_py(), a.as_py() + s.as_py())
+                     for d, a, s in zip(batch["data"], batch["start"], batch["size"])]
+            yield pa.RecordBatch.from_arrays(
+                [batch["_row"], batch["n"], pa.array([len(m) for m in found], pa.int32()),
+                 pa.array([m.tobytes() for m in found], pa.binary())], names=["_row", "n", "height", "m"])
 
     def matrices(table: pa.Table) -> list[np.ndarray]:
-        return [np.frombuffer(m, float).reshape(reach, reach) for m in table["m"].to_pylist()]
+        return [np.frombuffer(m, float).reshape(h, -1) for h, m in zip(table["height"].to_pylist(), table["m"].to_pylist())]
 
     def product(table: pa.Table) -> pa.Table:
         table = table.sort_by("n")
-        return pa.table({"_row": table["_row"][:1], "run": table["run"][:1],
+        return pa.table({"_row": table["_row"][:1], "run": table["run"][:1], "height": table["height"][:1],
                          "m": pa.array([reduce(combine, matrices(table)).tobytes()], pa.binary())})
 
     def between_runs(table: pa.Table) -> pa.Table:
@@ -221,15 +262,15 @@ def _encode_giants(docs: DataFrame, model_file: str, chunk: int, run: int) -> Da
     def trace(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces = Pieces(model_file)
         for batch in batches:
-            found = [pieces.encode(d.as_py().decode("utf-8", "surrogatepass")[a.as_py():s.as_py() + b.as_py()])[1]
-                     for d, s, a, b in zip(batch["data"], batch["size"], batch["first"], batch["last"])]
+            found = [pieces.trace(d.as_py().decode("utf-8", "surrogatepass"), at.as_py(), at.as_py() + s.as_py(), a.as_py(), b.as_py())
+                     for d, at, s, a, b in zip(*(batch[c] for c in ("data", "start", "size", "first", "last")))]
             yield pa.RecordBatch.from_arrays([batch["_row"], batch["n"], pa.array(found, pa.list_(pa.int32()))],
                                              names=["_row", "n", "ids"])
 
-    (chunks.mapInArrow(score, "_row long, n int, m binary")
+    (chunks.mapInArrow(score, "_row long, n int, height int, m binary")
      .withColumn("run", F.floor(F.col("n") / run).cast("int")).write.parquet(f"{path}/matrices"))
     scored = spark.read.parquet(f"{path}/matrices")
-    runs = (scored.groupBy("_row", "run").applyInArrow(product, "_row long, run int, m binary")
+    runs = (scored.groupBy("_row", "run").applyInArrow(product, "_row long, run int, height int, m binary")
             .groupBy("_row").applyInArrow(between_runs, "_row long, run int, first int, last int"))
     states = (scored.join(runs, ["_row", "run"]).groupBy("_row", "run")
               .applyInArrow(inside_run, "_row long, n int, first int, last int"))
