@@ -8,6 +8,8 @@ read through the block's offset index without touching its neighbours.
 from __future__ import annotations
 
 import hashlib
+import json
+import re
 import zlib
 from collections.abc import Iterator
 
@@ -25,9 +27,44 @@ BLOCK = ("part int, block int, n_tokens long, dictionary string, doc_ids array<l
          "offsets array<long>, data binary")
 
 
-def _encode(tokenizer: Tokenizer, texts: list[str | None], end_id: int) -> list[bytes]:
-    found = tokenizer.encode_batch([t or "" for t in texts], add_special_tokens=False)
-    return [np.array([*e.ids, end_id], "<u4").tobytes() for e in found]
+class Encoder:
+    """Ids of whole texts from a tokenizer file, as little-endian unsigned 32-bit integers.
+
+    Byte-level tokenizers never join a letter with a following space, digit or mark, so texts are
+    cut there and every different part is encoded once. Other tokenizers get whole texts, and so
+    do texts that spell out an added token.
+    """
+
+    WORD_END = re.compile(r"(?<=[A-Za-z])(?=[\x00-\x40\x5B-\x60\x7B-\x7F])")
+    SLICE = 1 << 20
+
+    def __init__(self, tokenizer_file: str, end_id: int):
+        self.tokenizer = Tokenizer.from_file(tokenizer_file)
+        self.end = np.array([end_id], "<u4").tobytes()
+        with open(tokenizer_file, encoding="utf-8") as file:
+            rules = json.load(file)
+        split = rules.get("pre_tokenizer") or {}
+        self.cut = (rules.get("normalizer") is None and split.get("type") == "ByteLevel" and split.get("use_regex", True)
+                    and not split.get("add_prefix_space"))
+        self.added = [t["content"] for t in rules.get("added_tokens", [])]
+        self.known: dict[str, bytes] = {}
+
+    def encode(self, text: str | None) -> bytes:
+        """Ids of ``text`` and the end id; a null text is empty."""
+        text = text or ""
+        parts = self.WORD_END.split(text) if self.cut and not any(t in text for t in self.added) else [text]
+        if len(self.known) > 500_000:
+            self.known.clear()
+        new, long = [p for p in dict.fromkeys(parts) if p not in self.known], {}
+        while new:
+            size = taken = 0
+            while taken < len(new) and size < self.SLICE:
+                size += len(new[taken]) + 64
+                taken += 1
+            for part, found in zip(new[:taken], self.tokenizer.encode_batch_fast(new[:taken], add_special_tokens=False)):
+                (self.known if len(part) < 64 else long)[part] = np.array(found.ids, "<u4").tobytes()
+            del new[:taken]
+        return b"".join([self.known[p] if p in self.known else long[p] for p in parts]) + self.end
 
 
 def train_dictionary(docs: DataFrame, tokenizer_file: str, end_id: int, sample_docs: int = 1000) -> bytes:
@@ -37,7 +74,8 @@ def train_dictionary(docs: DataFrame, tokenizer_file: str, end_id: int, sample_d
     """
     short = docs.where(F.octet_length("text").between(1, 20_000)).select("text")
     texts = [r["text"] for r in short.orderBy(F.xxhash64("text"), "text").limit(sample_docs).collect()]
-    samples = _encode(Tokenizer.from_file(tokenizer_file), texts, end_id) if texts else []
+    encoder = Encoder(tokenizer_file, end_id)
+    samples = [encoder.encode(t) for t in texts]
     try:
         return zstandard.train_dictionary(65_536, samples).as_bytes() if len(samples) >= 20 else b""
     except zstandard.ZstdError:
@@ -60,7 +98,7 @@ def write_tokens(docs: DataFrame, path: str, tokenizer_file: str, end_id: int =
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
 
     def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = Tokenizer.from_file(tokenizer_file)
+        encoder = Encoder(tokenizer_file, end_id)
         press = zstandard.ZstdCompressor(level=3, **_options(dictionary))
         part, number = TaskContext.get().partitionId(), 0
         for batch in batches:
@@ -72,12 +110,15 @@ def write_tokens(docs: DataFrame, path: str, tokenizer_file: str, end_id: int =
                     rows += 1
                 piece = batch.slice(at, rows)
                 at += rows
-                raw = _encode(tokenizer, piece["text"].to_pylist(), end_id)
-                frames = [press.compress(r) for r in raw]
+                frames, count = [], 0
+                for text in piece["text"]:
+                    ids = encoder.encode(text.as_py())
+                    frames.append(press.compress(ids))
+                    count += len(ids) // 4
                 offsets = [0, *np.cumsum([len(f) for f in frames]).tolist()]
                 yield pa.RecordBatch.from_arrays([
                     pa.array([part], pa.int32()), pa.array([number], pa.int32()),
-                    pa.array([sum(map(len, raw)) // 4], pa.int64()), pa.array([name]),
+                    pa.array([count], pa.int64()), pa.array([name]),
                     pa.array([piece["doc_id"].to_pylist()], pa.list_(pa.int64())),
                     pa.array([offsets], pa.list_(pa.int64())), pa.array([b"".join(frames)], pa.binary())],
                     names=["part", "block", "n_tokens", "dictionary", "doc_ids", "offsets", "data"])
@@ -116,12 +157,13 @@ def read_tokens(spark: SparkSession, path: str) -> DataFrame:
                     raise ValueError("a block was written with another dictionary")
                 data, offsets = batch["data"][row].as_py(), batch["offsets"][row].as_py()
                 raw = [unpack.decompress(data[a:b]) for a, b in zip(offsets, offsets[1:])]
-                sizes = np.array([len(r) // 4 for r in raw])
+                bounds = np.cumsum([0] + [len(r) // 4 for r in raw])
+                ids = pa.Array.from_buffers(pa.int32(), int(bounds[-1]), [None, pa.py_buffer(b"".join(raw))])
                 yield pa.RecordBatch.from_arrays([
                     pa.array(batch["doc_ids"][row].as_py(), pa.int64()),
-                    pa.array(batch["start"][row].as_py() + np.cumsum(sizes) - sizes, pa.int64()),
-                    pa.array(sizes, pa.int64()), pa.array([zlib.crc32(r) for r in raw], pa.int64()),
-                    pa.array([np.frombuffer(r, "<u4").astype(np.int32) for r in raw], pa.list_(pa.int32()))],
+                    pa.array(batch["start"][row].as_py() + bounds[:-1], pa.int64()),
+                    pa.array(np.diff(bounds), pa.int64()), pa.array([zlib.crc32(r) for r in raw], pa.int64()),
+                    pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), ids)],
                     names=["doc_id", "start", "n_tokens", "ids_crc32", "ids"])
 
     return (blocks.select("part", "block", "dictionary", "doc_ids", "offsets", "data").join(starts, ["part", "block"])
