@@ -11,6 +11,7 @@ import base64
 import hashlib
 import uuid
 from collections.abc import Iterator
+from datetime import datetime, timezone
 from urllib.parse import quote
 
 import pyarrow as pa
@@ -19,6 +20,8 @@ from pyspark.sql import functions as F
 
 MARK = b"WARC/1.1\r\n"
 CHUNK_BYTES = 1 << 20
+#: Names revisits whose payload equals that of an earlier response.
+SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 PART = ("page_id long, record_id string, record_type string, refers_to long, segment int, segments int, "
         "payload_bytes long, payload_digest string, data binary")
 
@@ -49,22 +52,29 @@ def _record(headers: list[tuple[str, object]], data: bytes) -> bytes:
     return b"%s%sContent-Length: %d\r\n\r\n%s\r\n" % (MARK, lines.encode(), len(data), data)
 
 
+def _uri(url: str | None) -> str | None:
+    return None if url is None else quote(url, safe=":/?#[]@!$&'()*+,;=%-._~")
+
+
 def _records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         out, held = [], 0
         for i in range(len(batch)):
-            page, url, sha1, size, first = (batch[c][i].as_py() for c in ("page_id", "url", "sha1", "size", "first_page"))
+            page, url, sha1, size, first, first_url = (
+                batch[c][i].as_py() for c in ("page_id", "url", "sha1", "size", "first_page", "first_url"))
             revisit = first is not None and first != page
             name = f"<urn:uuid:{uuid.uuid4()}>"
             common = [("WARC-Type", "revisit" if revisit else "response"), ("WARC-Record-ID", name),
-                      ("WARC-Target-URI", quote(url, safe=":/?#[]@!$&'()*+,;=%-._~") if url is not None else None),
+                      ("WARC-Date", f"{datetime.now(timezone.utc):%Y-%m-%dT%H:%M:%SZ}"), ("WARC-Target-URI", _uri(url)),
                       ("WARC-Payload-Digest", f"sha1:{base32_digest(sha1)}"), ("Payload-Length", size),
-                      ("Page-ID", page), ("Refers-To-Page", first if revisit else None)]
+                      ("Page-ID", page), ("Refers-To-Page", first if revisit else None),
+                      ("WARC-Profile", SAME_PAYLOAD if revisit else None),
+                      ("WARC-Refers-To-Target-URI", _uri(first_url) if revisit else None)]
             payload = memoryview(b"" if revisit else batch["payload"][i].as_buffer())
             total = sum(1 for _ in chunks(payload))
             for n, data in enumerate(chunks(payload), 1):
                 kind = common if n == 1 else [
-                    ("WARC-Type", "continuation"), ("WARC-Record-ID", f"<urn:uuid:{uuid.uuid4()}>"), *common[3:]]
+                    ("WARC-Type", "continuation"), ("WARC-Record-ID", f"<urn:uuid:{uuid.uuid4()}>"), *common[2:]]
                 segment = [("WARC-Segment-Number", n), ("WARC-Segment-Origin-ID", name), ("Segments", total)]
                 out.append(_record(kind + (segment if total > 1 else []), bytes(data)))
                 held += len(out[-1])
@@ -74,20 +84,22 @@ def _records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array(out, pa.binary())], names=["value"])
 
 
-def write_warc(pages: DataFrame, path: str) -> None:
-    """Write one record per row of ``pages`` (``page_id, url, html``) to archives at ``path``.
+def write_warc(pages: DataFrame, path: str, per_file: int = 20_000) -> None:
+    """Write one record per row of ``pages`` (``page_id, url, html``) to gzip archives at ``path``.
 
     Among equal payloads the one with the largest ``page_id`` is the response; the others are
     revisits without a payload. Rows that repeat this page id are responses too. A null html
-    is an empty payload.
+    is an empty payload. An archive holds at most ``per_file`` records.
     """
     payload = F.coalesce("html", F.lit("")).cast("binary")
     rows = pages.select(F.col("page_id").cast("long").alias("page_id"), "url", payload.alias("payload"),
                         F.sha1(payload).alias("sha1"), F.octet_length(payload).cast("long").alias("size"))
-    shared = (rows.groupBy("sha1").agg(F.max("page_id").alias("first_page"), F.count("*").alias("n"))
+    shared = (rows.groupBy("sha1").agg(F.max("page_id").alias("first_page"), F.max_by("url", "page_id").alias("first_url"),
+                                        F.count("*").alias("n"))
               .where("n > 1").drop("n"))
     (rows.join(shared, "sha1", "left").mapInArrow(_records, "value binary")
-     .select(F.col("value").cast("string").alias("value")).write.option("lineSep", "\r\n").text(path))
+     .select(F.col("value").cast("string").alias("value"))
+     .write.option("lineSep", "\r\n").option("compression", "gzip").option("maxRecordsPerFile", per_file).text(path))
 
 
 def _parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
