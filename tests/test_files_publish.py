@@ -5,7 +5,8 @@ import os
 from pyspark.sql import functions as F
 
 from ledgerflow.sources import landed_lines, read_lines, stream_lines
-from ledgerflow.sources.publish import publish_files, publish_rows
+from ledgerflow.plans.landing import folder_lines_to_topic, single_file_to_topic
+from ledgerflow.sources.publish import publish_files, publish_files_stream, publish_rows
 from ledgerflow.streaming.jobs import landed_ingest_stream
 
 
@@ -36,6 +37,24 @@ def test_read_lines_flat_and_numbered(spark, scratch):
     assert named == {"transfers_text_1.txt"}
 
 
+def test_large_file_is_numbered_across_blocks(spark, scratch):
+    bodies = {"big": [f"line {i} " + "x" * (i % 70) for i in range(20_000)], "small": ["a", "", "b\u00e9"], "blank": ["", ""]}
+    for name, lines in bodies.items():
+        with open(os.path.join(scratch, name), "w", encoding="utf-8", newline="") as fh:
+            fh.write("\n".join(lines) + "\n")
+    open(os.path.join(scratch, "empty"), "w").close()
+    setting, before = "spark.sql.files.maxPartitionBytes", spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set(setting, "50000")
+    try:
+        rows = read_lines(spark, scratch).collect()
+    finally:
+        spark.conf.set(setting, before)
+    got = {name: [] for name in bodies}
+    for r in sorted(rows, key=lambda r: r.line_no):
+        got[os.path.basename(r.path)].append((r.line_no, r.value))
+    assert got == {name: list(enumerate(lines, 1)) for name, lines in bodies.items()}
+
+
 def test_landing_stream_reads_each_file_once(spark, scratch):
     src = os.path.join(scratch, "in")
     os.makedirs(src)
@@ -73,6 +92,40 @@ def test_publish_files_once(spark, scratch):
     assert {r.topic for r in sent.collect()} == {"lines"}
 
 
+def test_stream_publishes_each_file_once(spark, scratch):
+    src, sink = os.path.join(scratch, "in"), f"{scratch}/topic"
+    os.makedirs(src)
+    make_folder(src)
+
+    def run(checkpoint):
+        publish_files_stream(stream_lines(spark, src, max_files=1), "lines", f"{scratch}/ledger", f"{scratch}/{checkpoint}",
+                             fmt="parquet", sink_path=sink).awaitTermination()
+        return sorted((os.path.basename(r.path), r.line_no) for r in spark.read.parquet(sink).collect())
+
+    first = run("ck")
+    assert len(first) == len(set(first)) == 6
+    assert run("ck") == first
+    with open(os.path.join(src, "later"), "w", encoding="utf-8") as fh:
+        fh.write("one\ntwo\n")
+    # A new checkpoint offers every file again; only the new one is sent.
+    assert run("other") == sorted([*first, ("later", 1), ("later", 2)])
+
+
+def test_send_cut_short_is_replaced(spark, scratch):
+    lines = spark.createDataFrame([("/f/1", 1, "one"), ("/f/1", 2, "two")], "path string, line_no bigint, value string")
+    # What a send leaves that ended before its files were recorded.
+    lines.limit(1).write.parquet(f"{scratch}/topic/send=0")
+    assert publish_files(lines, "lines", f"{scratch}/ledger", fmt="parquet", sink_path=f"{scratch}/topic") == 1
+    assert sorted(r.value for r in spark.read.parquet(f"{scratch}/topic").collect()) == ["one", "two"]
+
+
+def test_jobs_publish_to_a_topic_once(spark, sf001, scratch):
+    first = folder_lines_to_topic(spark, sf001, topic_path=scratch).count()
+    assert first > 0 and folder_lines_to_topic(spark, sf001, topic_path=scratch).count() == first
+    assert single_file_to_topic(spark, sf001).columns == ["line_no", "value"]
+    assert folder_lines_to_topic(spark, sf001, folder="/no/such").count() == 0
+
+
 def test_publish_keyed_rows(spark, scratch):
     rows = spark.createDataFrame([("97", "280.00\x014")], "key string, value string")
     publish_rows(rows, "totals", fmt="parquet", sink_path=f"{scratch}/t")
