@@ -161,7 +161,13 @@ def keep_one_per_group(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFr
     Rows that share a ``doc_id`` are one document, and exact repeats of a row go. Rows without
     a ``doc_id`` or without words stay.
     """
-    groups = link_near_duplicates(docs, n, percent)
-    copies = groups.where("n_shingles > 0 and doc_id != component_id").select("doc_id").distinct()
-    rest = docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
-    return rest.distinct()
+    groups = link_near_duplicates(docs, n, percent).where("doc_id is not null")
+    # Stored, so that Spark knows the size of this list and moves it instead of the texts while it is small.
+    path = scratch_path(docs.sparkSession, "copies")
+    (groups.groupBy("doc_id").agg(F.max(F.expr("n_shingles > 0 and doc_id != component_id")).alias("copy"), F.count("*").alias("times"))
+     .where("copy or times > 1").select("doc_id", "copy").write.parquet(path))
+    listed = docs.sparkSession.read.parquet(path)
+    once = docs.where("doc_id is not null").join(listed.select("doc_id"), "doc_id", "left_anti")
+    repeated = docs.join(listed.where("not copy").select("doc_id"), "doc_id", "left_semi")
+    return (once.select(*docs.columns)
+            .unionByName(repeated.select(*docs.columns).unionByName(docs.where("doc_id is null")).distinct()))
