@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import hashlib
 import json
+import os
 import re
 import zlib
 from collections.abc import Iterator
@@ -39,6 +40,8 @@ class Encoder:
     SLICE = 1 << 20
 
     def __init__(self, tokenizer_file: str, end_id: int):
+        # Spark already runs a task on every core; more threads in each only cost time and memory.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
         self.end = np.array([end_id], "<u4").tobytes()
         with open(tokenizer_file, encoding="utf-8") as file:
