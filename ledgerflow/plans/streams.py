@@ -21,6 +21,14 @@ from ..streaming.store import BatchStore
 from .landing import DEFAULT_FOLDER
 
 
+def _table_files(tables_dir: str, table: str) -> str:
+    """A pattern for the stored table, be it one file or a folder of files.
+
+    The file source takes a plain path to be a folder; a pattern may match either.
+    """
+    return f"{tables_dir.rstrip('/')}/{{{table}}}.parquet"
+
+
 def topic_stream(spark: SparkSession, tables_dir: str, table: str,
                  max_files: int | None = None) -> DataFrame:
     """A stored message table replayed as a stream of messages."""
@@ -111,7 +119,7 @@ def moving_average_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
 def edge_line_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The stored edge feed replayed as a stream."""
     return (spark.readStream.schema(read_table(spark, tables_dir, "edge_lines").schema)
-            .option("pathGlobFilter", "edge_lines.parquet").parquet(tables_dir))
+            .parquet(_table_files(tables_dir, "edge_lines")))
 
 
 def edge_log_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
