@@ -32,8 +32,7 @@ def _table_files(tables_dir: str, table: str) -> str:
 def topic_stream(spark: SparkSession, tables_dir: str, table: str,
                  max_files: int | None = None) -> DataFrame:
     """A stored message table replayed as a stream of messages."""
-    return read_topics(spark, fmt="parquet", path=tables_dir, file_glob=f"{table}.parquet",
-                       max_files_per_trigger=max_files)
+    return read_topics(spark, fmt="parquet", path=_table_files(tables_dir, table), max_files_per_trigger=max_files)
 
 
 def _run(*queries) -> None:

@@ -12,6 +12,7 @@ T0 = datetime.datetime(2026, 3, 2, tzinfo=datetime.timezone.utc)
 # Each stream, and what it must sum up to over the tables below.
 CASES = [
     ("edge_log_stream", ["count(*)", "sum(src)", "sum(weight)"], (2, 5, 11)),
+    ("moving_average_stream", ["count(*)", "sum(mean)"], (2, 25)),
 ]
 
 
