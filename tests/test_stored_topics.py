@@ -13,6 +13,7 @@ T0 = datetime.datetime(2026, 3, 2, tzinfo=datetime.timezone.utc)
 CASES = [
     ("edge_log_stream", ["count(*)", "sum(src)", "sum(weight)"], (2, 5, 11)),
     ("moving_average_stream", ["count(*)", "sum(mean)"], (2, 25)),
+    ("payer_velocity_alerts", ["count(*)", "min(transfers)", "max(median_hourly)"], (6, 4, 1.0)),
 ]
 
 
