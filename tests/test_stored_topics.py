@@ -14,6 +14,7 @@ CASES = [
     ("edge_log_stream", ["count(*)", "sum(src)", "sum(weight)"], (2, 5, 11)),
     ("moving_average_stream", ["count(*)", "sum(mean)"], (2, 25)),
     ("payer_velocity_alerts", ["count(*)", "min(transfers)", "max(median_hourly)"], (6, 4, 1.0)),
+    ("payer_hourly_totals_stream", ["count(*)", "max(transfers)", "int(sum(amount))"], (4, 4, 70)),
 ]
 
 
