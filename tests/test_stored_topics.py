@@ -15,6 +15,7 @@ CASES = [
     ("moving_average_stream", ["count(*)", "sum(mean)"], (2, 25)),
     ("payer_velocity_alerts", ["count(*)", "min(transfers)", "max(median_hourly)"], (6, 4, 1.0)),
     ("payer_hourly_totals_stream", ["count(*)", "max(transfers)", "int(sum(amount))"], (4, 4, 70)),
+    ("resumable_transfer_ingest", ["count(*)", "int(sum(amount))"], (7, 70)),
 ]
 
 
