@@ -16,6 +16,7 @@ CASES = [
     ("payer_velocity_alerts", ["count(*)", "min(transfers)", "max(median_hourly)"], (6, 4, 1.0)),
     ("payer_hourly_totals_stream", ["count(*)", "max(transfers)", "int(sum(amount))"], (4, 4, 70)),
     ("resumable_transfer_ingest", ["count(*)", "int(sum(amount))"], (7, 70)),
+    ("running_amount_sums_double_stream", ["count(*)", "max(id)", "sum(amount_sum)"], (1, 97, 70.0)),
 ]
 
 
