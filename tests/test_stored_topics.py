@@ -17,6 +17,7 @@ CASES = [
     ("payer_hourly_totals_stream", ["count(*)", "max(transfers)", "int(sum(amount))"], (4, 4, 70)),
     ("resumable_transfer_ingest", ["count(*)", "int(sum(amount))"], (7, 70)),
     ("running_amount_sums_double_stream", ["count(*)", "max(id)", "sum(amount_sum)"], (1, 97, 70.0)),
+    ("running_transfer_counts_stream", ["count(*)", "max(id)", "sum(transfers)"], (1, 97, 7)),
 ]
 
 
