@@ -18,6 +18,7 @@ CASES = [
     ("resumable_transfer_ingest", ["count(*)", "int(sum(amount))"], (7, 70)),
     ("running_amount_sums_double_stream", ["count(*)", "max(id)", "sum(amount_sum)"], (1, 97, 70.0)),
     ("running_transfer_counts_stream", ["count(*)", "max(id)", "sum(transfers)"], (1, 97, 7)),
+    ("transfer_graph_edges_stream", ["count(*)", "min(src)", "max(dst)"], (7, 97, 98)),
 ]
 
 
