@@ -19,6 +19,7 @@ CASES = [
     ("running_amount_sums_double_stream", ["count(*)", "max(id)", "sum(amount_sum)"], (1, 97, 70.0)),
     ("running_transfer_counts_stream", ["count(*)", "max(id)", "sum(transfers)"], (1, 97, 7)),
     ("transfer_graph_edges_stream", ["count(*)", "min(src)", "max(dst)"], (7, 97, 98)),
+    ("running_transfer_totals_stream", ["int(sum(total_amount))", "sum(total_weight)"], (70, 7)),
 ]
 
 
