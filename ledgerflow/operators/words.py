@@ -8,7 +8,7 @@ contributes to the ``length / slide`` windows that cover it.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.text import utf8
@@ -68,19 +68,33 @@ def pane_windows(panes: DataFrame, length_s: int = 600, slide_s: int = 2, after:
 
     ``after`` and ``up_to`` keep only windows that end after one and not after the other moment, in
     microseconds.
+
+    A pane adds its count at the first window that covers it and takes it back after the last one.
+    Windows between two such steps have the same count and are written out after the shuffle, which
+    thus moves a few rows per pane rather than one per window. Words are counted in spans of time,
+    so that no task holds all steps of a frequent word.
     """
     if length_s % slide_s:
         raise ValueError("window length must be a multiple of the slide")
     slide, length = slide_s * 1_000_000, length_s * 1_000_000
-    ends = panes.select("word", "c", F.explode(
-        F.sequence(F.col("pane") + slide, F.col("pane") + length, F.lit(slide))).alias("end"))
+    span = 6 * length
+    first, last = F.col("pane") + slide, F.col("pane") + length
+    spans = F.array_distinct(F.array(F.floor(first / span) * span, F.floor(last / span) * span))
+    steps = (panes.select("word", "c", first.alias("first"), last.alias("last"), F.explode(spans).alias("span"))
+             .select("word", "span", F.inline(F.array(
+                 F.struct(F.greatest("first", "span").alias("end"), F.col("c").alias("step")),
+                 F.struct(F.least(F.col("last") + slide, F.col("span") + span).alias("end"), (-F.col("c")).alias("step")))))
+             .groupBy("word", "span", "end").agg(F.sum("step").alias("step")))
+    in_order = Window.partitionBy("word", "span").orderBy("end")
+    ends = (steps.select("word", "end", F.sum("step").over(in_order).alias("count"), F.lead("end").over(in_order).alias("next"))
+            .where("count > 0")
+            .select("word", "count", F.explode(F.sequence(F.col("end"), F.col("next") - slide, F.lit(slide))).alias("end")))
     if after is not None:
         ends = ends.where(F.col("end") > after)
     if up_to is not None:
         ends = ends.where(F.col("end") <= up_to)
-    return (ends.groupBy("end", "word").agg(F.sum("c").alias("count"))
-            .select(F.timestamp_micros(F.col("end") - length).alias("window_start"),
-                    F.timestamp_micros("end").alias("window_end"), "word", "count"))
+    return ends.select(F.timestamp_micros(F.col("end") - length).alias("window_start"),
+                       F.timestamp_micros("end").alias("window_end"), "word", "count")
 
 
 def sliding_word_counts(words_df: DataFrame, length_s: int = 600, slide_s: int = 2) -> DataFrame:

@@ -21,6 +21,7 @@ CASES = [
     ("transfer_graph_edges_stream", ["count(*)", "min(src)", "max(dst)"], (7, 97, 98)),
     ("running_transfer_totals_stream", ["int(sum(total_amount))", "sum(total_weight)"], (70, 7)),
     ("transfer_graph_summary_stream", ["count(*)", "max(num_vertices)", "max(num_edges)"], (1, 2, 7)),
+    ("windowed_word_count_stream", ["count(*)", "sum(count)", "max(count)"], (301, 600, 2)),
 ]
 
 
