@@ -1,8 +1,12 @@
 """Balanced shards that keep documents with equal texts together.
 
-Equal texts form groups, so the number of groups of each size is all a plan needs. Groups are
-dealt whole, largest first, to shards with room for them. Only a group that fits nowhere is
-split, and it then fills a shard to the last row: whatever the groups look like, fewer groups
+Equal texts are linked. Linked documents start out evenly spread and then follow balanced label
+propagation: each asks for the shard that holds most of its copies, and as many move at once as
+leave no shard too full, so that shards without free room still exchange documents.
+
+Groups that have come together stay where they are. The others, and documents without copies,
+are then dealt whole, largest first, to shards with room for them. Only a group that fits nowhere
+is split, and it then fills a shard to the last row: whatever the groups look like, fewer groups
 are split than there are shards, and shard row counts differ by one at most.
 """
 
@@ -46,7 +50,7 @@ def _by_room(rank: Column, rooms: list[int]) -> Column:
 
 
 def deal_groups(counts: dict[int, int], rooms: list[int]) -> tuple[dict[int, list[int]], dict[tuple[int, int], list[int]]]:
-    """Plan shards for ``counts[size]`` groups of each size; ``rooms`` add up to all rows.
+    """Plan shards for ``counts[size]`` groups of each size; ``rooms`` add up to their rows.
 
     Returns how many whole groups of a size each shard gets, and the rows per shard of every
     split group, keyed by size and number. Groups of a size are numbered from 0, split ones last.
@@ -76,13 +80,64 @@ def deal_groups(counts: dict[int, int], rooms: list[int]) -> tuple[dict[int, lis
     return whole, split
 
 
-def shard_documents(docs: DataFrame, shards: int = 8) -> DataFrame:
+def grant_moves(asked: list[list[int]], free: list[int]) -> list[list[int]]:
+    """How many of the ``asked[a][b]`` moves from shard a to b can happen at once.
+
+    A shard takes in as many documents as leave it, plus its ``free`` rows.
+    """
+    granted = [list(row) for row in asked]
+    while True:
+        coming = [sum(row[b] for row in granted) for b in range(len(free))]
+        over = [coming[b] - sum(granted[b]) - free[b] for b in range(len(free))]
+        b = max(range(len(free)), key=over.__getitem__)
+        if over[b] <= 0:
+            return granted
+        rest = over[b]
+        for row in granted:
+            cut = min(rest, -(-over[b] * row[b] // coming[b]))
+            row[b] -= cut
+            rest -= cut
+
+
+def _per_shard(df: DataFrame, shards: int) -> list[int]:
+    used = {r["shard"]: r["count"] for r in df.groupBy("shard").count().collect()}
+    return [used.get(s, 0) for s in range(shards)]
+
+
+def propagate_labels(linked: DataFrame, room: list[int], total: int, rounds: int) -> DataFrame:
+    """Move the rows of ``linked`` (``_uid, _group, shard``) towards their copies.
+
+    In each round a document asks for the shard that holds most of its group; equal ones are told
+    apart by a hash, so that moves between two shards go both ways. ``room`` is never exceeded.
+    """
+    shards = len(room)
+    for _ in range(rounds):
+        held = linked.groupBy("_group", "shard").agg(F.count("*").alias("_n"))
+        wanted = held.groupBy("_group").agg(
+            F.max(F.struct("_n", F.xxhash64("_group", "shard"), "shard"))["shard"].alias("_to"), F.count("*").alias("_parts"))
+        asking = cut_lineage(linked.join(wanted.where("_parts > 1").drop("_parts"), "_group")
+                             .where("shard != _to").select("_uid", "shard", "_to"))
+        asked = [[0] * shards for _ in room]
+        for r in asking.groupBy("shard", "_to").count().collect():
+            asked[r["shard"]][r["_to"]] = r["count"]
+        granted = grant_moves(asked, [r - u for r, u in zip(room, _per_shard(linked, shards))])
+        if not any(map(any, granted)):
+            break
+        most = F.lit(json.dumps(granted))
+        most = F.from_json(most, "array<array<long>>")[F.col("shard")][F.col("_to")]
+        moves = gapless_rank(asking, ["shard", "_to"], "_rank", total).where(F.col("_rank") < most).select("_uid", "_to")
+        linked = cut_lineage(linked.join(moves, "_uid", "left")
+                             .select("_uid", "_group", F.coalesce("_to", "shard").alias("shard")))
+    return linked
+
+
+def shard_documents(docs: DataFrame, shards: int = 8, rounds: int = 6) -> DataFrame:
     """Place every row of ``docs`` (``doc_id, text``) into a shard.
 
     Returns ``doc_id, size, text_crc32, law, shard, slot, grown_shard``. Equal texts share a
     shard, but for fewer than ``shards`` groups; a null text counts as empty. Repeated rows are
     placed one by one. ``law`` is ``rows``: shard row counts differ by at most one. ``slot``
-    numbers a shard's rows from 0.
+    numbers a shard's rows from 0. Labels propagate for ``rounds`` rounds at most.
     """
     text = F.coalesce("text", F.lit(""))
     base = cut_lineage(docs.select(
@@ -92,8 +147,17 @@ def shard_documents(docs: DataFrame, shards: int = 8) -> DataFrame:
     total = base.count()
     room = [total // shards + (s < total % shards) for s in range(shards)]
     groups = cut_lineage(base.groupBy("_group").agg(F.count("*").alias("_copies")))
+    copied = gapless_rank(base.join(groups.where("_copies > 1"), "_group").select("_uid", "_group", F.lit(0).alias("_all")),
+                          ["_all"], "_rank", total)
+    linked = propagate_labels(cut_lineage(copied.select(
+        "_uid", "_group", (F.col("_rank") % shards).cast("int").alias("shard"))), room, total, rounds)
+    settled = cut_lineage(linked.groupBy("_group").agg(
+        F.min("shard").alias("shard"), F.max("shard").alias("_last"), F.count("*").alias("_copies"))
+        .where("shard = _last").drop("_last"))
+    taken = {r["shard"]: r["n"] for r in settled.groupBy("shard").agg(F.sum("_copies").alias("n")).collect()}
+    groups = cut_lineage(groups.join(settled, "_group", "left_anti"))
     counts = {r["_copies"]: r["count"] for r in groups.groupBy("_copies").count().collect()}
-    whole, split = deal_groups(counts, room)
+    whole, split = deal_groups(counts, [r - taken.get(s, 0) for s, r in enumerate(room)])
     plan = json.dumps([{"_copies": size, "_given": given} for size, given in whole.items()])
     ends = F.transform(F.sequence(F.lit(1), F.lit(shards)), lambda n: F.aggregate(
         F.slice("_given", 1, n), F.lit(0).cast("long"), lambda a, x: a + x))
@@ -104,7 +168,8 @@ def shard_documents(docs: DataFrame, shards: int = 8) -> DataFrame:
     # A number past all ends belongs to a split group, whose shard stays null here.
     shard = F.size(F.filter("_ends", lambda end: end <= F.col("_number")))
     homes = (numbered.join(F.broadcast(dealt), "_copies")
-             .select("_group", "_copies", "_number", F.when(shard < shards, shard).alias("shard")))
+             .select("_group", "_copies", "_number", F.when(shard < shards, shard).alias("shard"))
+             .unionByName(settled.withColumn("_number", F.lit(None).cast("long"))))
     placed = cut_lineage(base.join(homes, "_group"))
     if split:
         parts = F.lit(None).cast("int")

@@ -160,6 +160,23 @@ def test_copies_stay_together_when_every_text_has_one(spark, sizes):
     assert sum(len(s) > 1 for s in held.values()) < 8
 
 
+def test_copies_find_each_other_between_full_shards(spark):
+    rows = [(i, i // 2, i % 4) for i in range(800)]
+    linked = spark.createDataFrame(rows, "_uid long, _group long, shard int")
+    after = sharding.propagate_labels(linked, [200] * 4, 800, rounds=6).collect()
+    assert sorted((r["_uid"], r["_group"]) for r in after) == [(i, g) for i, g, _ in rows]
+    assert set(Counter(r["shard"] for r in after).values()) == {200}
+    held = defaultdict(set)
+    for r in after:
+        held[r["_group"]].add(r["shard"])
+    assert sum(len(s) == 1 for s in held.values()) >= 300
+
+
+def test_moves_between_full_shards_are_exchanges():
+    assert sharding.grant_moves([[0, 5], [3, 0]], [0, 0]) == [[0, 3], [3, 0]]
+    assert sharding.grant_moves([[0, 5], [3, 0]], [0, 1]) == [[0, 4], [3, 0]]
+
+
 def test_token_store_reads_back(spark, scratch):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     texts = [None, "", "hello world", "é😀 " * 3000] + [f"text number {i} of many" for i in range(300)]
