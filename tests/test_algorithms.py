@@ -169,3 +169,12 @@ def test_label_propagation_stays_within_components(graphs):
     assert set(lab) == set(comp)
     for v, c in lab.items():
         assert comp[v] == comp[c]
+
+
+def test_pagerank_settles_soon_beside_closed_cycles(spark, monkeypatch):
+    """Cycles that nothing leaves would take over 120 rounds without a look ahead."""
+    monkeypatch.setattr(A, "MAX_ROUNDS", 70)
+    edges = [(1, 2, 1), (2, 1, 1), (3, 1, 1), (4, 5, 1), (5, 6, 1), (6, 4, 1), (7, 4, 2), (7, 8, 1), (9, 9, 1), (3, 9, 1)]
+    got = {r.id: r.rank for r in A.pagerank(spark.createDataFrame(edges, "src long, dst long, n long")).collect()}
+    want = brute_pagerank(edges)
+    assert max(abs(got[v] - want[v]) for v in want) < 1e-9
