@@ -6,6 +6,7 @@ import pytest
 
 from ledgerflow.operators import algorithms as A
 from ledgerflow.plans.graphs import transfer_pair_edges
+from ledgerflow.session import cut_lineage
 
 # A small directed multigraph: two cycles joined by a bridge, a parallel edge, a
 # self-loop, a dangling chain and a separate pair.
@@ -178,3 +179,19 @@ def test_pagerank_settles_soon_beside_closed_cycles(spark, monkeypatch):
     got = {r.id: r.rank for r in A.pagerank(spark.createDataFrame(edges, "src long, dst long, n long")).collect()}
     want = brute_pagerank(edges)
     assert max(abs(got[v] - want[v]) for v in want) < 1e-9
+
+
+@pytest.mark.parametrize("module, work", [
+    (A, A.core_numbers),
+], ids=["cores"])
+def test_rounds_leave_edges_in_place(spark, monkeypatch, module, work):
+    """Joins with the edges read them as they were partitioned, without another shuffle."""
+    plans = []
+
+    def cut(df):
+        plans.append(df._jdf.queryExecution().sparkPlan().toString())
+        return cut_lineage(df)
+
+    monkeypatch.setattr(module, "cut_lineage", cut)
+    work(spark.createDataFrame([(1, 2), (2, 3), (3, 1), (3, 4)], "src long, dst long")).collect()
+    assert any("InMemoryTableScan" in p for p in plans)
