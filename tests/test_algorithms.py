@@ -3,8 +3,10 @@
 from collections import defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from ledgerflow.operators import algorithms as A
+from ledgerflow.operators import trails
 from ledgerflow.plans.graphs import transfer_pair_edges
 from ledgerflow.session import cut_lineage
 
@@ -183,7 +185,8 @@ def test_pagerank_settles_soon_beside_closed_cycles(spark, monkeypatch):
 
 @pytest.mark.parametrize("module, work", [
     (A, A.core_numbers),
-], ids=["cores"])
+    (trails, lambda e: trails.earliest_arrivals(e.withColumn("at", F.timestamp_seconds("src")), e.select(F.lit(1).alias("id")))),
+], ids=["cores", "trails"])
 def test_rounds_leave_edges_in_place(spark, monkeypatch, module, work):
     """Joins with the edges read them as they were partitioned, without another shuffle."""
     plans = []
