@@ -184,9 +184,9 @@ def test_pagerank_settles_soon_beside_closed_cycles(spark, monkeypatch):
 
 
 @pytest.mark.parametrize("module, work", [
-    (A, A.core_numbers),
+    (A, A.core_numbers), (A, A.strongly_connected_components), (A, A.connected_components),
     (trails, lambda e: trails.earliest_arrivals(e.withColumn("at", F.timestamp_seconds("src")), e.select(F.lit(1).alias("id")))),
-], ids=["cores", "trails"])
+], ids=["cores", "strong components", "components", "trails"])
 def test_rounds_leave_edges_in_place(spark, monkeypatch, module, work):
     """Joins with the edges read them as they were partitioned, without another shuffle."""
     plans = []
