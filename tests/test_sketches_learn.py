@@ -5,7 +5,7 @@ from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import functions as F
 
 from ledgerflow.functions import TRANSFER_SEP, field, fields, parse_amount
-from ledgerflow.operators.learn import latest_labels
+from ledgerflow.operators.learn import FEATURES, behaviour_clusters, latest_labels
 from ledgerflow.operators.parse import message_keys, message_text
 from ledgerflow.plans import learn as PML
 from ledgerflow.plans import topics as PM
@@ -87,3 +87,16 @@ def test_every_payer_in_one_cluster(spark, sf001):
     cl = PML.account_behavior_clusters(spark, sf001)
     assert cl.count() == cl.select("account_key").distinct().count()
     assert cl.where("cluster is null").count() == 0
+
+
+def test_clusters_make_features_once(spark):
+    made = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for b in batches:
+            made.add(b.num_rows)
+            yield b
+
+    rows = spark.range(40).selectExpr("string(id) account_key", *[f"double(id * {i + 1} % 7) {f}" for i, f in enumerate(FEATURES)])
+    assert behaviour_clusters(rows.mapInArrow(count, rows.schema)).count() == 40
+    assert made.value == 40
