@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ledgerflow.operators import algorithms as A
 from ledgerflow.operators import trails
+from ledgerflow.operators.triangles import links, triangles
 from ledgerflow.plans.graphs import transfer_pair_edges
 from ledgerflow.session import cut_lineage
 
@@ -148,6 +149,16 @@ def test_triangle_counts(graphs, name):
     assert {r.id: r.triangles for r in A.triangle_counts(df).collect()} == brute_triangles(edges)
 
 
+@pytest.mark.parametrize("part_edges", [5, 40, 1 << 21])
+def test_triangles_in_parts(graphs, part_edges):
+    df, edges = graphs["transfer"]
+    joined = links(df).persist()
+    found = [tuple(r) for r in triangles(joined, part_edges).select("a", "b", "c").collect()]
+    nb = _undirected(edges)
+    assert sorted(found) == sorted((a, b, c) for a in nb for b in nb[a] if a < b for c in nb[a] & nb[b] if b < c)
+    joined.unpersist()
+
+
 def test_bfs_hops(graphs):
     df, edges = graphs["small"]
     assert {r.id: r.hops for r in A.bfs_hops(df, 1).collect()} == {1: 0, 2: 1, 3: 2, 4: 3, 5: 4, 6: 5}
