@@ -159,6 +159,13 @@ def test_triangles_in_parts(graphs, part_edges):
     joined.unpersist()
 
 
+def test_paths_through_a_hub_stay_in_their_task(spark):
+    """A star has many paths of two edges; only its edges may move between tasks."""
+    star = spark.range(1, 2000).selectExpr("0L src", "id dst")
+    plan = A.directed_three_cycles(star)._jdf.queryExecution().executedPlan().toString()
+    assert "Join" not in plan and plan.count("Exchange") == 1
+
+
 def test_bfs_hops(graphs):
     df, edges = graphs["small"]
     assert {r.id: r.hops for r in A.bfs_hops(df, 1).collect()} == {1: 0, 2: 1, 3: 2, 4: 3, 5: 4, 6: 5}
