@@ -13,11 +13,12 @@ for one global series, every message) in one task. Instead:
 2. A per-block count of valid readings (one row per block) gives each block's
    number of earlier valid readings; with a window inside the block this yields
    ``c``, the number of valid readings up to each message.
-3. Valid readings are regrouped by ``(c - 1) div B``; each group also receives copies
-   of the ``n - 1`` readings ranked just before it, so a bounded sliding row frame gives
-   the mean at every valid rank.
-4. Each message takes the mean at rank ``c``: its own if valid, otherwise that of
-   the last valid reading before it.
+3. Each block also receives copies of the ``n`` valid readings just before it. A
+   frame over the values ``c - n + 1`` to ``c`` then holds the last ``n`` valid readings of
+   every message, valid or not.
+
+Blocks are dealt over a fixed number of tasks. Readings compress so well that tasks merged
+by their shuffled bytes would hold many times more rows than fit their memory.
 """
 
 from __future__ import annotations
@@ -28,7 +29,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-BLOCK = 1 << 20
+BLOCK = 1 << 16
 
 
 def moving_average(df: DataFrame, n: int, series: Sequence[str], order: Sequence[str],
@@ -44,42 +45,36 @@ def moving_average(df: DataFrame, n: int, series: Sequence[str], order: Sequence
     if n < 1:
         raise ValueError("n must be at least 1")
     series, order = list(series), list(order)
+    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     if by_offset:
         m = df.withColumn("_blk", F.floor(F.col(order[0]) / block))
     else:
-        parts = blocks or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        m = df.repartitionByRange(parts, *series, *order).withColumn("_blk", F.spark_partition_id())
+        m = df.repartitionByRange(blocks or parts, *series, *order).withColumn("_blk", F.spark_partition_id())
+    m = m.repartition(parts, *series, "_blk")
     valid = F.col(value).isNotNull().cast("bigint")
     # 2. valid readings before each block, from a table with one row per block
     per_block = m.groupBy(*series, "_blk").agg(F.sum(valid).alias("_nb"))
     earlier = Window.partitionBy(*series).orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
-    base = per_block.select(*series, "_blk",
+    base = per_block.select(*series, "_blk", "_nb",
                             F.coalesce(F.sum("_nb").over(earlier), F.lit(0)).alias("_base"))
     inside = Window.partitionBy(*series, "_blk").orderBy(*order) \
         .rowsBetween(Window.unboundedPreceding, 0)
     counted = (m.join(base, [*series, "_blk"])
                .withColumn("_c", F.col("_base") + F.sum(valid).over(inside))
-               .where(F.col("_c") > 0)
-               .select(*series, *order, value, "_c"))
-    # 3. sliding frame over valid ranks, regrouped in blocks of B ranks
-    vals = counted.where(F.col(value).isNotNull()).select(
-        *series, F.col("_c").alias("_rank"), F.col(value).alias("_v"))
-    grp = F.floor((F.col("_rank") - 1) / block)
-    own = vals.select(*series, "_rank", "_v", grp.alias("_g"), F.lit(False).alias("_copy"))
-    # A reading of rank r is also needed by ranks up to r + n - 1, which may lie in
-    # the following groups; it is copied into each of them.
-    last_needed = F.floor((F.col("_rank") + (n - 2)) / block)
-    tail = (vals.where(last_needed > grp)
-            .select(*series, "_rank", "_v", F.explode(F.sequence(grp + 1, last_needed)).alias("_g"))
-            .withColumn("_copy", F.lit(True)))
-    frame = Window.partitionBy(*series, "_g").orderBy("_rank").rowsBetween(-(n - 1), 0)
-    means = (own.unionByName(tail)
-             .withColumn("_s", F.sum("_v").over(frame).cast("bigint"))
-             .withColumn("_k", F.count("_v").over(frame))
-             .where(~F.col("_copy"))
-             .select(*series, F.col("_rank").alias("_c"), F.expr("_s div _k").alias("mean")))
-    # 4. every message takes the mean at its count of valid readings
-    return counted.join(means, [*series, "_c"]).select(*series, *order, "mean")
+               .where(F.col("_c") > 0))
+    rows = counted.select(*series, "_blk", *order, value, "_c", F.lit(False).alias("_copy"))
+    # 3. the last n valid readings of every block, copied to the blocks that start after them
+    last = (counted.where(F.col(value).isNotNull() & (F.col("_c") > F.col("_base") + F.col("_nb") - n))
+            .select(*series, *order, value, "_c"))
+    needed = base.where(F.col("_base") > 0).select(
+        *series, "_blk", F.explode(F.sequence(F.greatest(F.col("_base") - (n - 1), F.lit(1)), "_base")).alias("_c"))
+    rows = rows.unionByName(needed.join(last, [*series, "_c"]).withColumn("_copy", F.lit(True)))
+    frame = Window.partitionBy(*series, "_blk").orderBy("_c").rangeBetween(-(n - 1), 0)
+    return (rows.repartition(parts, *series, "_blk")
+            .withColumn("_s", F.sum(value).over(frame).cast("bigint"))
+            .withColumn("_k", F.count(value).over(frame))
+            .where(~F.col("_copy"))
+            .select(*series, *order, F.expr("_s div _k").alias("mean")))
 
 
 def running_total(df: DataFrame, order: str, value: str, out: str, block: int = 1 << 16) -> DataFrame:

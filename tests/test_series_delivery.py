@@ -4,6 +4,7 @@ import datetime
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from ledgerflow.operators import delivery as D
 from ledgerflow.operators.series import moving_average
@@ -53,6 +54,15 @@ def test_blocked_equals_brute_force(spark, block, n):
     assert {(r.partition, r.offset): r.mean for r in ranged.collect()} == want
 
 
+def test_tasks_hold_few_blocks(spark):
+    """Equal readings compress to almost nothing, yet blocks must not be merged into one task."""
+    df = spark.range(400_000).selectExpr("'t' topic", "0 partition", "id offset", "5 reading")
+    means = moving_average(df, 3, ["topic", "partition"], ["offset"], by_offset=True)
+    rows = means.groupBy(F.spark_partition_id().alias("task")).count().collect()
+    assert sum(r["count"] for r in rows) == 400_000
+    assert max(r["count"] for r in rows) < 400_000
+
+
 def test_one_global_series_in_range_blocks(spark):
     rnd = random.Random(5)
     vals = [None if rnd.random() < 0.3 else rnd.randint(-50, 50) for _ in range(200)]
