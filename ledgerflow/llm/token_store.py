@@ -10,12 +10,14 @@ from __future__ import annotations
 import hashlib
 import json
 import os
-import re
 import zlib
+from array import array
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -28,16 +30,28 @@ BLOCK = ("part int, block int, n_tokens long, dictionary string, doc_ids array<l
          "offsets array<long>, data binary")
 
 
+def _kinds() -> np.ndarray:
+    """What each byte of a text is: 1 letter, 2 digit, 3 mark, 4 space; 0 control or not ASCII."""
+    kinds = np.zeros(256, np.uint8)
+    kinds[33:127] = 3
+    kinds[ord("0"):ord("9") + 1] = 2
+    kinds[ord("A"):ord("Z") + 1] = kinds[ord("a"):ord("z") + 1] = 1
+    kinds[[9, 10, 11, 12, 13, 32]] = 4
+    return kinds
+
+
 class Encoder:
     """Ids of whole texts from a tokenizer file, as little-endian unsigned 32-bit integers.
 
-    Byte-level tokenizers never join a letter with a following space, digit or mark, so texts are
-    cut there and every different part is encoded once. Other tokenizers get whole texts, and so
-    do texts that spell out an added token.
+    Byte-level tokenizers never join a letter or digit with a following character of another kind,
+    nor anything but a space with a following space. Texts are cut there and every different part is
+    encoded once. Other tokenizers get whole texts, and so do texts that spell out an added token.
     """
 
-    WORD_END = re.compile(r"(?<=[A-Za-z])(?=[\x00-\x40\x5B-\x60\x7B-\x7F])")
-    SLICE = 1 << 20
+    KINDS = _kinds()
+    #: Whether a text is cut between a byte of one kind (row) and of the next (column).
+    CUTS = np.array([[0, 0, 0, 0, 0], [0, 0, 1, 1, 1], [0, 1, 0, 1, 1], [0, 0, 0, 0, 1], [0, 0, 0, 0, 0]], bool)
+    AT_ONCE = 5000
 
     def __init__(self, tokenizer_file: str, end_id: int):
         # Spark already runs a task on every core; more threads in each only cost time and memory.
@@ -49,36 +63,68 @@ class Encoder:
         split = rules.get("pre_tokenizer") or {}
         self.cut = (rules.get("normalizer") is None and split.get("type") == "ByteLevel" and split.get("use_regex", True)
                     and not split.get("add_prefix_space"))
-        self.added = [t["content"] for t in rules.get("added_tokens", [])]
-        self.known: dict[str, bytes] = {}
-
-    def encode(self, text: str | None) -> bytes:
-        """Ids of ``text`` and the end id; a null text is empty."""
-        text = text or ""
-        parts = self.WORD_END.split(text) if self.cut and not any(t in text for t in self.added) else [text]
+        self.added = [t["content"].encode() for t in rules.get("added_tokens", [])]
+        self.known: dict[bytes, bytes] = {}
+
+    def _bounds(self, text: np.ndarray) -> np.ndarray:
+        """Whether ``text`` (UTF-8) can be cut after each byte but the last."""
+        kind = self.KINDS[text]
+        # The last byte of a two-byte character from U+00C0 on, none of which is a space, counts as a mark.
+        kind[1:][(text[:-1] >= 0xC3) & (text[:-1] <= 0xDF)] = 3
+        return self.CUTS.ravel()[kind[:-1] * np.uint8(5) + kind[1:]]
+
+    def _ids(self, parts: list[bytes]) -> list[bytes]:
+        """Ids of different parts."""
         if len(self.known) > 500_000:
             self.known.clear()
-        new, long = [p for p in dict.fromkeys(parts) if p not in self.known], {}
-        while new:
-            size = taken = 0
-            while taken < len(new) and size < self.SLICE:
-                size += len(new[taken]) + 64
-                taken += 1
-            for part, found in zip(new[:taken], self.tokenizer.encode_batch_fast(new[:taken], add_special_tokens=False)):
-                (self.known if len(part) < 64 else long)[part] = np.array(found.ids, "<u4").tobytes()
-            del new[:taken]
-        return b"".join([self.known[p] if p in self.known else long[p] for p in parts]) + self.end
+        out = list(map(self.known.get, parts))
+        new = [i for i, ids in enumerate(out) if ids is None]
+        for at in range(0, len(new), self.AT_ONCE):
+            some = new[at:at + self.AT_ONCE]
+            found = self.tokenizer.encode_batch_fast([parts[i].decode() for i in some], add_special_tokens=False)
+            for i, ids in zip(some, found):
+                out[i] = array("I", ids.ids).tobytes()
+                if len(parts[i]) < 64:
+                    self.known[parts[i]] = out[i]
+        return out
+
+    def encode(self, texts: pa.Array) -> list[bytes]:
+        """Ids of each text and the end id; null texts are empty."""
+        raw = [t or b"" for t in texts.cast(pa.binary()).to_pylist()]
+        ends = np.cumsum([0] + [len(t) for t in raw])
+        text = b"".join(raw)
+        cut = np.zeros(len(text) + 1, bool)
+        if self.cut and text:
+            cut[1:-1] = self._bounds(np.frombuffer(text, np.uint8))
+            for i, own in enumerate(raw):
+                if any(t in own for t in self.added):
+                    cut[ends[i]:ends[i + 1]] = False
+        cut[ends] = True
+        cuts = np.flatnonzero(cut)
+        parts = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, [None, pa.py_buffer(cuts), pa.py_buffer(text)]).dictionary_encode()
+        ids = pa.array(self._ids(parts.dictionary.to_pylist()), pa.large_binary()).take(parts.indices)
+        at = np.frombuffer(ids.buffers()[1], np.int64, len(ids) + 1)[np.searchsorted(cuts, ends)].tolist() if len(ids) else [0] * len(ends)
+        data = memoryview(ids.buffers()[2] or b"")
+        return [bytes(data[a:b]) + self.end for a, b in zip(at, at[1:])]
+
+
+@lru_cache(1)
+def encoder_of(tokenizer_file: str, end_id: int) -> Encoder:
+    """The encoder that all tasks of one Python process share, with the parts it knows."""
+    return Encoder(tokenizer_file, end_id)
 
 
 def train_dictionary(docs: DataFrame, tokenizer_file: str, end_id: int, sample_docs: int = 1000) -> bytes:
     """A dictionary from the id arrays of up to ``sample_docs`` short documents, chosen by hash.
 
-    Too few samples give an empty dictionary, which means plain compression.
+    Equal texts count once. Too few samples give an empty dictionary, which means plain compression.
     """
-    short = docs.where(F.octet_length("text").between(1, 20_000)).select("text")
-    texts = [r["text"] for r in short.orderBy(F.xxhash64("text"), "text").limit(sample_docs).collect()]
-    encoder = Encoder(tokenizer_file, end_id)
-    samples = [encoder.encode(t) for t in texts]
+    short = docs.where(F.octet_length("text").between(1, 20_000)).select("text", F.xxhash64("text").alias("h"))
+    # Hashes alone choose the texts, so that no more than the sample itself is collected.
+    last = short.select("h").distinct().orderBy("h").limit(sample_docs).agg(F.max("h")).first()[0]
+    texts = [] if last is None else sorted(
+        r["text"] for r in short.where(F.col("h") <= last).groupBy("h").agg(F.min("text").alias("text")).collect())
+    samples = Encoder(tokenizer_file, end_id).encode(pa.array(texts, pa.string()))
     try:
         return zstandard.train_dictionary(65_536, samples).as_bytes() if len(samples) >= 20 else b""
     except zstandard.ZstdError:
@@ -101,31 +147,28 @@ def write_tokens(docs: DataFrame, path: str, tokenizer_file: str, end_id: int =
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
 
     def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = Encoder(tokenizer_file, end_id)
+        encoder = encoder_of(tokenizer_file, end_id)
         press = zstandard.ZstdCompressor(level=3, **_options(dictionary))
         part, number = TaskContext.get().partitionId(), 0
         for batch in batches:
+            ends = np.cumsum([0, *pc.fill_null(pc.binary_length(batch["text"]), 0).to_pylist()])
             at = 0
             while at < len(batch):
-                rows, size = 0, 0
-                while at + rows < len(batch) and rows < DOCS_PER_BLOCK and size < BYTES_PER_BLOCK:
-                    size += len(batch["text"][at + rows].as_buffer() or b"") if batch["text"][at + rows].is_valid else 0
-                    rows += 1
-                piece = batch.slice(at, rows)
-                at += rows
-                frames, count = [], 0
-                for text in piece["text"]:
-                    ids = encoder.encode(text.as_py())
-                    frames.append(press.compress(ids))
-                    count += len(ids) // 4
-                offsets = [0, *np.cumsum([len(f) for f in frames]).tolist()]
-                yield pa.RecordBatch.from_arrays([
-                    pa.array([part], pa.int32()), pa.array([number], pa.int32()),
-                    pa.array([count], pa.int64()), pa.array([name]),
-                    pa.array([piece["doc_id"].to_pylist()], pa.list_(pa.int64())),
-                    pa.array([offsets], pa.list_(pa.int64())), pa.array([b"".join(frames)], pa.binary())],
-                    names=["part", "block", "n_tokens", "dictionary", "doc_ids", "offsets", "data"])
-                number += 1
+                # Documents are encoded many at once, as most of their words are the same, and stored in blocks.
+                to = max(at + 1, int(np.searchsorted(ends, ends[at] + BYTES_PER_BLOCK, "right")) - 1)
+                encoded = encoder.encode(batch["text"].slice(at, to - at))
+                for first in range(0, to - at, DOCS_PER_BLOCK):
+                    some = encoded[first:first + DOCS_PER_BLOCK]
+                    frames = [press.compress(ids) for ids in some]
+                    offsets = [0, *np.cumsum([len(f) for f in frames]).tolist()]
+                    yield pa.RecordBatch.from_arrays([
+                        pa.array([part], pa.int32()), pa.array([number], pa.int32()),
+                        pa.array([sum(map(len, some)) // 4], pa.int64()), pa.array([name]),
+                        pa.array([batch["doc_id"].slice(at + first, len(some)).to_pylist()], pa.list_(pa.int64())),
+                        pa.array([offsets], pa.list_(pa.int64())), pa.array([b"".join(frames)], pa.binary())],
+                        names=["part", "block", "n_tokens", "dictionary", "doc_ids", "offsets", "data"])
+                    number += 1
+                at = to
 
     (docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").withColumn("_h", F.xxhash64("text"))
      .repartitionByRange(parts, "doc_id", "_h").sortWithinPartitions("doc_id", "_h").drop("_h")

@@ -10,6 +10,7 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
@@ -193,6 +194,23 @@ def test_token_store_reads_back(spark, scratch):
         start += len(ids)
 
 
+def test_token_ids_of_many_texts_equal_the_library():
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    rng = random.Random(5)
+    signs = ["a", "B", "é", "я", "1", "²", " ", "  ", "\n", "\x1c", "\x85", "\xa0", "\u3000", "'s", "don't", ".", "-", "😀", "漢", "\u0301"]
+    texts = [None, "", "one<|endoftext|> two"] + ["".join(rng.choices(signs, k=rng.randint(1, 30))) for _ in range(3000)]
+    tokenizer = Tokenizer.from_file(path)
+    for text, ids in zip(texts, token_store.Encoder(path, 2).encode(pa.array(texts, pa.string())), strict=True):
+        assert np.frombuffer(ids, "<u4").tolist() == [*tokenizer.encode(text or "", add_special_tokens=False).ids, 2], text
+
+
+def test_words_between_marks_are_tokenized_once():
+    encoder = token_store.Encoder(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), 2)
+    encoder.encode(pa.array([f"x{end} café so" for end in ".,;:!?"]))
+    encoder.encode(pa.array(["x! café so; so."]))
+    assert sorted(encoder.known) == sorted(w.encode() for w in ["x", *".,;:!?", " café", " so"])
+
+
 def test_chunked_pieces_equal_whole_texts(spark):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     rng = random.Random(3)
