@@ -17,6 +17,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from .memory import give_back
+
 WORD = re.compile(r"[^\W\d_]+")
 BUCKETS = 1 << 16
 FEATURES = 32
@@ -206,6 +208,7 @@ def identify_languages(docs: DataFrame, sample_docs: int = 600) -> DataFrame:
             yield pa.RecordBatch.from_arrays(
                 [*batch.columns, pa.array([f[0] for f in found], pa.string()), pa.array([f[1] for f in found], pa.float64())],
                 names=[*batch.schema.names, "lang_pred", "score"])
+        give_back()
 
     names = ", ".join(f"`{c}` {t}" for c, t in base.dtypes)
     return base.mapInArrow(label, f"{names}, lang_pred string, score double")

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from ..operators.algorithms import connected_components
 from ..session import cut_lineage
+from .memory import give_back
 
 SLICE_CHARS = 2_000_000
 #: Sets compared with each other at once; larger buckets are split into pairs of blocks.
@@ -66,6 +67,7 @@ def text_sets(batches: Iterator[pa.RecordBatch], n: int) -> Iterator[tuple[pa.Ar
                 size = i + 1 - at
                 yield batch["doc_id"].slice(at, size), shingle_sets(texts.slice(at, size).to_pylist(), n)
                 at, chars = i + 1, 0
+    give_back()
 
 
 def _tokens(n: int):

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from ..session import cut_lineage, scratch_path
 from .linking import link_groups, set_number, text_sets
+from .memory import give_back
 
 #: Shingles that one counting task holds in memory.
 SHINGLES_PER_TASK = 4_000_000
@@ -69,6 +70,7 @@ def _by_place(work):
         rows = (row for batch in batches for row in zip(batch["place"].to_pylist(), batch["packed"]))
         for _, own in groupby(rows, key=lambda row: row[0]):
             yield work(packed.as_py() for _, packed in own)
+        give_back()
     return run
 
 
