windowed_word_count_stream: move each pane of word counts once

Symptom: Counting words over trailing windows shuffled 541 MB for 150,750 messages and 56 MB for 15,075.
Evidence: Every pane became two or more steps, which were shuffled once to add them up and again to put them in order. Each batch did this for all panes of the last seven days, though almost none of their windows were due yet.
Fix: Panes are shuffled once by word and span of time, and steps are made after that. Panes that no wanted window can cover are left out first.
Effect: at 1 GB of input CPU 1933 -> 1448 s, shuffle 5.39 -> 1.13 GB, spill 0.00 -> 0.00 GB, read 0.73 -> 0.73 GB, longest task 65 -> 7 s, peak JVM execution memory of a task 436 -> 42 MB; at 6 GB of input CPU 5313 -> 3186 s, shuffle 26.09 -> 6.41 GB, spill 2.83 -> 0.00 GB, read 4.16 -> 4.16 GB, longest task 82 -> 17 s, peak JVM execution memory of a task 1376 -> 134 MB; with hot keys, at 1 GB of input CPU 1668 -> 1678 s, shuffle 5.39 -> 1.13 GB, spill 0.00 -> 0.00 GB, read 0.73 -> 0.73 GB, longest task 62 -> 11 s, peak JVM execution memory of a task 436 -> 42 MB.

@@ -70,24 +70,28 @@ def pane_windows(panes: DataFrame, length_s: int = 600, slide_s: int = 2, after:
     microseconds.
 
     A pane adds its count at the first window that covers it and takes it back after the last one.
-    Windows between two such steps have the same count and are written out after the shuffle, which
-    thus moves a few rows per pane rather than one per window. Words are counted in spans of time,
-    so that no task holds all steps of a frequent word.
+    Windows between two such steps have the same count. Panes are counted in spans of time, so that
+    no task holds all steps of a frequent word. Only panes move between tasks, and only those that a
+    wanted window can cover; steps and windows are made after that. A pane becomes up to
+    ``length / slide`` rows then, so partitions that look small are not merged.
     """
     if length_s % slide_s:
         raise ValueError("window length must be a multiple of the slide")
     slide, length = slide_s * 1_000_000, length_s * 1_000_000
     span = 6 * length
     first, last = F.col("pane") + slide, F.col("pane") + length
+    if up_to is not None:
+        panes = panes.where(first <= up_to)
     spans = F.array_distinct(F.array(F.floor(first / span) * span, F.floor(last / span) * span))
-    steps = (panes.select("word", "c", first.alias("first"), last.alias("last"), F.explode(spans).alias("span"))
+    parts = int(panes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    steps = (panes.select("word", "c", "pane", F.explode(spans).alias("span"))
+             .repartition(parts, "word", "span")
              .select("word", "span", F.inline(F.array(
-                 F.struct(F.greatest("first", "span").alias("end"), F.col("c").alias("step")),
-                 F.struct(F.least(F.col("last") + slide, F.col("span") + span).alias("end"), (-F.col("c")).alias("step")))))
-             .groupBy("word", "span", "end").agg(F.sum("step").alias("step")))
-    in_order = Window.partitionBy("word", "span").orderBy("end")
+                 F.struct(F.greatest(first, "span").alias("end"), F.col("c").alias("step")),
+                 F.struct(F.least(last + slide, F.col("span") + span).alias("end"), (-F.col("c")).alias("step"))))))
+    in_order = Window.partitionBy("word", "span").orderBy("end")    # steps at the same end count together
     ends = (steps.select("word", "end", F.sum("step").over(in_order).alias("count"), F.lead("end").over(in_order).alias("next"))
-            .where("count > 0")
+            .where("count > 0 and next > end")
             .select("word", "count", F.explode(F.sequence(F.col("end"), F.col("next") - slide, F.lit(slide))).alias("end")))
     if after is not None:
         ends = ends.where(F.col("end") > after)

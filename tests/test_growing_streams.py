@@ -136,6 +136,28 @@ def test_every_word_window_is_delivered_once(spark, scratch):
     assert 0 < store.read("windows").count() < len(expected)
 
 
+def test_windows_of_panes_that_lie_in_several_batches(spark):
+    r = random.Random(5)
+    made = [(r.choice([0, 2, 6, 8, 34, 36, 38, 70]) * 1_000_000, r.choice(["a", "b", ""]), r.randint(1, 3)) for _ in range(40)] + [(None, "a", 1)]
+    for after, up_to in ((None, None), (6, 40), (-1 << 40, -1 << 40)):
+        want = Counter()
+        for pane, word, c in made[:-1]:
+            for end in range(pane // 1_000_000 + 2, pane // 1_000_000 + 8, 2):
+                if after is None or after < end <= up_to:
+                    want[end, word] += c
+        bounds = {} if after is None else {"after": after * 1_000_000, "up_to": up_to * 1_000_000}
+        got = W.pane_windows(spark.createDataFrame(made, "pane long, word string, c long"), 6, 2, **bounds)
+        rows = [((e, w), c) for e, w, c in got.select(F.unix_seconds("window_end"), "word", "count").collect()]
+        assert sorted(rows) == sorted(want.items())
+
+
+def test_panes_move_once_and_only_for_wanted_windows(spark):
+    panes = spark.range(100).select((F.col("id") * 2_000_000).alias("pane"), F.expr("string(id % 3)").alias("word"), F.lit(1).cast("long").alias("c"))
+    plan = W.pane_windows(panes, 6, 2, after=0, up_to=20_000_000)._jdf.queryExecution().executedPlan().toString()
+    above, below = plan.split("Exchange")
+    assert "Window" in above and "<= 20000000" in below
+
+
 def test_history_graph_of_stored_tables(spark, odd):
     got = {r["id"]: r for r in streams.transfer_graph_from_history_stream(spark, odd).collect()}
     landed = streams.ingest_transfers(streams.landed_lines(read_table(spark, odd, "landed_files"), streams.DEFAULT_FOLDER),
