@@ -48,10 +48,13 @@ def _update(factor: float):
             for slot, n in zip(chunk["slot"].tolist(), chunk["n"].tolist()):
                 known[slot] = known.get(slot, 0) + n
         order = sorted(known)
-        state.update((order, [known[s] for s in order], version + 1))
-        ends, sums, median = busy_windows(np.array(order), np.array([known[s] for s in order]), factor)
-        ends, sums = (ends, sums) if len(ends) else ([0], [0])
-        yield pd.DataFrame({"payer_key": key[0], "version": version + 1, "slot": ends, "transfers": sums, "median_hourly": median})
+        counts = [known[s] for s in order]
+        ends, sums, median = busy_windows(np.array(order), np.array(counts), factor)
+        told = len(ends) > 0 or version > 0     # without alerts so far, there are none to take back
+        state.update((order, counts, version + told))
+        if told:
+            ends, sums = (ends, sums) if len(ends) else ([0], [0])
+            yield pd.DataFrame({"payer_key": key[0], "version": version + 1, "slot": ends, "transfers": sums, "median_hourly": median})
     return update
 
 
@@ -59,9 +62,9 @@ def velocity_alert_stream(msgs: DataFrame, out: str, checkpoint: str, factor: fl
                           dedupe: bool | str = True, every: str | None = None) -> StreamingQuery:
     """Per payer, the hours (ending every ten minutes) with over ``factor`` times its median hour.
 
-    State holds each payer's transfers per ten minutes. Every batch that touches a payer appends
-    its alerts anew under a higher version, so late messages can raise alerts and take them back;
-    ``current_alerts`` reads those that stand.
+    State holds each payer's transfers per ten minutes. Every batch that touches a payer with alerts,
+    now or before, appends its alerts anew under a higher version, so late messages can raise alerts
+    and take them back; ``current_alerts`` reads those that stand.
     """
     sent = ingest_transfers(transfer_stream_lines(msgs, dedupe), amount_needed=False).select(
         F.col("src_key").alias("payer_key"),

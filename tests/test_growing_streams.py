@@ -115,6 +115,20 @@ def test_late_messages_raise_and_withdraw_alerts(spark, scratch):
     assert found == [{"b"}, {"a", "b"}, {"a"}]
 
 
+def test_payers_without_alerts_write_nothing(spark, scratch):
+    inp, out, ck = f"{scratch}/in", f"{scratch}/alerts", f"{scratch}/ck"
+    run = lambda: velocity.velocity_alert_stream(stream_of(spark, inp), out, ck).awaitTermination()
+    stage(spark, inp, "0", [(h, pay("a", "c"), h * 3600) for h in range(3)])
+    run()
+    assert spark.read.parquet(out).count() == 0 and velocity.current_alerts(spark.read.parquet(out)).count() == 0
+    stage(spark, inp, "1", [(10 + h, pay("a", "c"), h * 3600) for h in range(3, 6)])
+    run()
+    assert spark.read.parquet(out).count() == 0
+    stage(spark, inp, "2", [(40 + n, pay("a", "c"), 9 * 3600 + n) for n in range(5)])
+    run()
+    assert "a" in {r["payer_key"] for r in velocity.current_alerts(spark.read.parquet(out)).collect()}
+
+
 def test_alerts_of_stored_messages(spark, odd):
     sent = tracing.timed_transfers(spark, odd).select("src_key", F.unix_seconds("ts").alias("s")).collect()
     got = streams.payer_velocity_alerts(spark, odd).withColumn("end", F.unix_seconds("window_end")).collect()
